@@ -37,7 +37,7 @@ def utf16_length(s: str | Column) -> Column:
 def is_long_text(s: str | Column) -> Column:
     """True when ``s`` is an optional ``-`` and decimal digits that fit in ``bigint``."""
     c = col_of(s)
-    return F.regexp_like(c, F.lit("^-?[0-9]+$")) & F.try_cast(c, "long").isNotNull()
+    return F.regexp_like(c, F.lit("^-?[0-9]+$")) & c.try_cast("long").isNotNull()
 
 
 # SQL body of the 32-bit string hash: h = sum(c_i * 31^(n-1-i)) over UTF-16 code

@@ -66,3 +66,21 @@ def assert_same(df, con, sql: str):
             f"rows differ: expected {len(expected)}, got {len(got)}; missing {missing}; unexpected {extra}"
         )
     return len(got)
+
+
+def assert_same_summary(df, con, sql: str):
+    """Row count and per-column sums (numbers) or summed lengths (strings) agree."""
+    from pyspark.sql import functions as F
+
+    exprs, dexprs = [F.count(F.lit(1))], ["count(*)"]
+    for field in df.schema.fields:
+        name = field.name
+        if field.dataType.typeName() in ("long", "integer", "double"):
+            exprs.append(F.sum(F.col(name).cast("decimal(38,0)")))
+            dexprs.append(f'sum(CAST("{name}" AS HUGEINT))')
+        else:
+            exprs.append(F.sum(F.length(F.col(name).cast("string"))))
+            dexprs.append(f'sum(length(CAST("{name}" AS VARCHAR)))')
+    got = [int(x) if x is not None else None for x in df.agg(*exprs).first()]
+    exp = [int(x) if x is not None else None for x in con.execute(f"SELECT {', '.join(dexprs)} FROM ({sql})").fetchone()]
+    assert got == exp, (got, exp)
