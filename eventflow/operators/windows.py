@@ -119,3 +119,15 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_ms: int) -> DataFr
         (F.max(tcol) + gap_ms).alias("session_end"),
         F.count(F.lit(1)).alias("cnt"),
     ).drop("_sid")
+
+
+def window_apply(
+    df: DataFrame, keys: Sequence[str], ts: str, size_ms: int, fn, schema: str
+) -> DataFrame:
+    """Run ``fn(pandas.DataFrame) -> pandas.DataFrame`` over the rows of each key and
+    tumbling window. The frame passed in holds the group's rows plus ``window_start``
+    and ``window_end``. Groups are bounded by the window length, not by the table."""
+    staged = df.withColumn("window_start", window_start(ts, size_ms)).withColumn(
+        "window_end", window_start(ts, size_ms) + size_ms
+    )
+    return staged.groupBy(*keys, "window_start").applyInPandas(fn, schema)

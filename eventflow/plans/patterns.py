@@ -224,3 +224,47 @@ SELECT x.order_id, c.ts AS create_ts, x.ts AS cancel_ts
 FROM x JOIN o c ON c.order_id = x.order_id AND c.k = x.ck
 WHERE x.event_type = 'cancel' AND (x.pk IS NULL OR x.pk < x.ck)
 """
+
+
+def sequence_options(spark: SparkSession, base_dir: str, min_len: int = 2) -> DataFrame:
+    """Bursts of failed logins from one address, with the pattern options spelled out:
+
+    * condition on earlier steps: every later failure comes from the first one's ``ip``;
+    * stop condition: any row that is not exactly ``fail`` ends the match;
+    * skip past the last event: matches are maximal and never overlap.
+
+    Rows are taken per user in ``(ts, arrival_seq)`` order. One output row per match of
+    at least ``min_len`` failures: ``user_id, ip, first_ts, last_ts, n_fails``.
+    """
+    from eventflow.operators.sequence import neighbour_frame
+
+    logins = event_order_positions(
+        _logins(spark, base_dir).select("user_id", "ip", "event_type", "ts", "arrival_seq"), ["user_id"]
+    )
+    laid, w = neighbour_frame(logins, ["user_id"], "pos", before=1)
+    fail = F.coalesce(_is_fail(), F.lit(False))
+    prev_fail = F.coalesce(F.lag(_is_fail()).over(w), F.lit(False))
+    same_ip = F.lag("ip").over(w).eqNullSafe(F.col("ip"))
+    flagged = laid.withColumn("_starts", fail & ~(prev_fail & same_ip)).withColumn("_fail", fail).where("_own")
+    tagged = runs(flagged.drop("_own", "_blk"), ["user_id"], "pos", F.col("_fail") & ~F.col("_starts"))
+    # A match starts at its first failure, so its id is the start row's position.
+    members = tagged.where("_fail").withColumn("_match", F.when(F.col("_starts"), F.col("pos")).otherwise(F.col("run_start") - 1))
+    per_match = members.groupBy("user_id", "_match").agg(
+        F.min(F.struct("pos", "ts", "ip")).alias("_first"), F.max(F.struct("pos", "ts")).alias("_last"),
+        F.count(F.lit(1)).alias("n_fails"),
+    )
+    return per_match.where(F.col("n_fails") >= min_len).select(
+        "user_id", F.col("_first.ip").alias("ip"), F.col("_first.ts").alias("first_ts"),
+        F.col("_last.ts").alias("last_ts"), "n_fails",
+    )
+
+
+SEQUENCE_OPTIONS_SQL = """
+WITH o AS (SELECT user_id, ip, ts, coalesce(event_type = 'fail', false) AS f,
+                  row_number() OVER (PARTITION BY user_id ORDER BY ts, arrival_seq) AS k FROM login_events),
+s AS (SELECT *, f AND NOT (coalesce(lag(f) OVER w, false) AND lag(ip) OVER w IS NOT DISTINCT FROM ip) AS st
+      FROM o WINDOW w AS (PARTITION BY user_id ORDER BY k)),
+g AS (SELECT *, max(CASE WHEN st THEN k END) OVER (PARTITION BY user_id ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS m FROM s)
+SELECT user_id, arg_min(ip, k) AS ip, min(ts) AS first_ts, arg_max(ts, k) AS last_ts, count(*) AS n_fails
+FROM g WHERE f GROUP BY user_id, m HAVING count(*) >= 2
+"""

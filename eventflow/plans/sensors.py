@@ -62,7 +62,7 @@ def sensor_p1_groups(spark: SparkSession, base_dir: str, sensor: str = "p1") ->
 
 
 SENSOR_P1_GROUPS_SQL = "WITH g AS (" + SENSOR_TIME_GROUPS_SQL + """)
-SELECT t_ms, points, CAST(len(points) AS INTEGER) AS n_points FROM g WHERE list_contains(list_transform(points, x -> x.p), 'p1')
+SELECT t_ms, points, CAST(len(points) AS INTEGER) AS n_points FROM g WHERE list_contains(list_transform(points, lambda x: x.p), 'p1')
 """
 
 

@@ -285,3 +285,43 @@ WITH f AS (SELECT "user", ts, CASE WHEN ts - lag(ts) OVER (PARTITION BY "user" O
 s AS (SELECT "user", ts, sum(nw) OVER (PARTITION BY "user" ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM f)
 SELECT "user", min(ts) AS session_start, max(ts) + 1000 AS session_end, count(*) AS cnt FROM s GROUP BY "user", sid
 """
+
+
+WINDOW_SUMMARY_SCHEMA = (
+    "user string, window_start bigint, window_end bigint, n_views bigint, n_urls bigint, "
+    "first_url string, last_url string, span_ms bigint"
+)
+
+
+def summarize_window(rows):
+    """Example window function: views, distinct URLs, first and last URL by arrival and
+    the time span of one user's views in one window."""
+    import pandas as pd
+
+    rows = rows.sort_values("arrival_seq", kind="stable")
+    return pd.DataFrame({
+        "user": [rows["user"].iloc[0]],
+        "window_start": [int(rows["window_start"].iloc[0])],
+        "window_end": [int(rows["window_end"].iloc[0])],
+        "n_views": [len(rows)],
+        "n_urls": [int(rows["url"].dropna().nunique())],
+        "first_url": [rows["url"].iloc[0]],
+        "last_url": [rows["url"].iloc[-1]],
+        "span_ms": [int(rows["ts"].max() - rows["ts"].min())],
+    })
+
+
+def window_apply(spark: SparkSession, base_dir: str, fn=summarize_window, schema: str = WINDOW_SUMMARY_SCHEMA) -> DataFrame:
+    from eventflow.operators.windows import window_apply as apply_per_window
+
+    views = _clicks(spark, base_dir).where(F.col("user").isNotNull()).select("user", "url", "ts", "arrival_seq")
+    return apply_per_window(views, ["user"], "ts", 10_000, fn, schema)
+
+
+WINDOW_APPLY_SQL = """
+SELECT "user", ts - ts % 10000 AS window_start, ts - ts % 10000 + 10000 AS window_end, count(*) AS n_views,
+       count(DISTINCT url) AS n_urls, (list(url ORDER BY arrival_seq))[1] AS first_url,
+       (list(url ORDER BY arrival_seq DESC))[1] AS last_url,
+       max(ts) - min(ts) AS span_ms
+FROM click_events WHERE "user" IS NOT NULL GROUP BY 1, 2, 3
+"""
