@@ -56,3 +56,98 @@ def run_hourly_url_counts(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+SENSOR_SCHEMA = T.StructType([
+    T.StructField("msg_id", T.LongType()),
+    T.StructField("payload", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+])
+
+
+def _start(writer, checkpoint: str, available_now: bool):
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def run_sensor_ingest(
+    spark: SparkSession,
+    source_dir: str,
+    points_dir: str,
+    quarantine_dir: str,
+    checkpoint: str,
+    files_per_trigger: int | None = None,
+    available_now: bool = True,
+):
+    """Sensor messages to a point table, with unparseable messages quarantined.
+
+    Each micro-batch writes its points and its quarantined messages into folders
+    named by ``batch_id``; a batch replayed after a restart overwrites its own
+    folders, so every point lands exactly once.
+    """
+    from eventflow.functions.json_points import explode_points, payload_elements
+
+    reader = spark.readStream.schema(SENSOR_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    stream = reader.parquet(source_dir)
+
+    def _batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        upsert_log.write_batch(explode_points(batch), batch_id, points_dir)
+        bad = batch.where(payload_elements("payload").isNull()).select("msg_id", "payload")
+        upsert_log.write_batch(bad, batch_id, quarantine_dir)
+        batch.unpersist()
+
+    return _start(stream.writeStream.foreachBatch(_batch), checkpoint, available_now)
+
+
+def read_points(spark: SparkSession, points_dir: str) -> DataFrame:
+    return spark.read.parquet(points_dir).drop("batch_id")
+
+
+def run_route_split(spark: SparkSession, clicks: DataFrame, output_dir: str, checkpoint: str, available_now: bool = True):
+    """Write each route of ``plans.clicks.route_views`` to its own output folder
+    (``route=<name>``), once per micro-batch."""
+    from eventflow.plans.clicks import route_views
+
+    def _batch(batch: DataFrame, batch_id: int) -> None:
+        routed = route_views(batch).persist()
+        for route in ("no_user", "guest", "main"):
+            part = routed.where(F.col("route") == route).drop("route")
+            part.write.mode("overwrite").parquet(f"{output_dir}/route={route}/batch_id={batch_id}")
+        routed.unpersist()
+
+    return _start(clicks.writeStream.foreachBatch(_batch), checkpoint, available_now)
+
+
+def run_event_file_export(clicks: DataFrame, output_dir: str, checkpoint: str, available_now: bool = True):
+    """Event lines as UTF-8 text part files; the file sink's commit log makes a restart
+    neither lose nor repeat lines. Files roll per micro-batch (and ``maxRecordsPerFile``)."""
+    from eventflow.plans.delivery import event_lines
+
+    writer = event_lines(clicks).select("line").writeStream.format("text").option("path", output_dir)
+    return _start(writer, checkpoint, available_now)
+
+
+def run_chunked_delivery(clicks: DataFrame, receiver_factory, checkpoint: str, chunk_size: int = 10,
+                         available_now: bool = True):
+    """Deliver views to a receiver in groups of at most ``chunk_size``."""
+    from eventflow.sinks.delivery import chunked_delivery
+
+    cols = clicks.select("click_id", "user", "url", "ts", "arrival_seq")
+    return _start(cols.writeStream.foreachBatch(chunked_delivery(receiver_factory, chunk_size)), checkpoint, available_now)
+
+
+def day_totals_updates(clicks: DataFrame, trigger_interval: str, query_name: str):
+    """Early-firing day totals: ``(day_start, pv, uv)`` re-emitted in update mode every
+    ``trigger_interval`` of processing time while the day is open, into a memory table."""
+    from eventflow.functions.time import DAY_MS
+
+    totals = clicks.groupBy(window_start("ts", DAY_MS).alias("day_start")).agg(
+        F.count(F.lit(1)).alias("pv"), F.approx_count_distinct("user").alias("uv_estimate")
+    )
+    # A stream cannot chain two aggregations in update mode, so the live user count is an
+    # estimate; the exact day totals are the batch query ``plans.windows.early_fire_day_totals``.
+    return (totals.writeStream.outputMode("update").format("memory").queryName(query_name)
+            .trigger(processingTime=trigger_interval).start())
