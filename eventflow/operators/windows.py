@@ -105,19 +105,30 @@ def cumulate(
     return grid.select(*out)
 
 
-def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_ms: int) -> DataFrame:
-    """Rows grouped into sessions per key: consecutive rows at most ``gap_ms`` apart
-    share a session. Returns ``keys, session_start, session_end (last ts + gap), cnt``."""
-    tcol = F.col(ts)
-    w = Window.partitionBy(*keys).orderBy(tcol)
-    flagged = df.withColumn(
-        "_new", F.when(tcol - F.lag(tcol).over(w) <= gap_ms, F.lit(0)).otherwise(F.lit(1))
+def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_ms: int, seq: str = "arrival_seq") -> DataFrame:
+    """Rows grouped into sessions per key: consecutive rows (by ``ts``, then ``seq``) at most
+    ``gap_ms`` apart share a session. Returns ``keys, session_start, session_end (last ts +
+    gap), cnt``.
+
+    Session boundaries come from the previous row (a one-row look-back) and session ids
+    from a running maximum, both bucketed, so a key with endless activity is still spread
+    over many tasks; the final per-session aggregate merges map-side.
+    """
+    from eventflow.operators.sequence import (
+        SEQ_BUCKET_WIDTH, TIME_BUCKET_MS, neighbour_frame, order_bucket, prefix_scan, with_positions,
     )
-    numbered = flagged.withColumn("_sid", F.sum("_new").over(w.rowsBetween(UNBOUNDED, CURRENT)))
-    return numbered.groupBy(*keys, "_sid").agg(
-        F.min(tcol).alias("session_start"),
-        (F.max(tcol) + gap_ms).alias("session_end"),
-        F.count(F.lit(1)).alias("cnt"),
+
+    numbered = with_positions(df, keys, [ts, seq], order_bucket(ts, TIME_BUCKET_MS))
+    laid, w = neighbour_frame(numbered, keys, "pos", before=1)
+    prev = F.lag(ts).over(w)
+    flagged = laid.withColumn("_new", prev.isNull() | (F.col(ts) - prev > gap_ms)).where("_own").drop("_own", "_blk")
+    scanned = prefix_scan(
+        flagged, keys, ["pos"], order_bucket("pos", SEQ_BUCKET_WIDTH),
+        [("_sid", "max", F.when(F.col("_new"), F.col("pos")).otherwise(F.lit(0)).cast("long"))],
+    )
+    tcol = F.col(ts)
+    return scanned.groupBy(*keys, "_sid").agg(
+        F.min(tcol).alias("session_start"), (F.max(tcol) + gap_ms).alias("session_end"), F.count(F.lit(1)).alias("cnt"),
     ).drop("_sid")
 
 

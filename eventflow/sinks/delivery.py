@@ -108,3 +108,24 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str, cols: list[str])
     """The row with the largest ``order`` per key (a mergeable aggregate, map-side combined)."""
     best = df.groupBy(*keys).agg(F.max(F.struct(order, *cols)).alias("_b"))
     return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in cols])
+
+
+def jdbc_upsert(df: DataFrame, url: str, table: str, keys: list[str], properties: dict[str, str]) -> None:
+    """Update rows by key and insert the rest: the rows go to a staging table in parallel,
+    then one ``MERGE`` statement applies them inside the database."""
+    staging = f"{table}_staging"
+    df.write.jdbc(url, staging, mode="overwrite", properties=properties)
+    cols = df.columns
+    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+    sets = ", ".join(f"{c} = s.{c}" for c in cols if c not in keys)
+    merge = (f"MERGE INTO {table} t USING {staging} s ON {on} WHEN MATCHED THEN UPDATE SET {sets} "
+             f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join('s.' + c for c in cols)})")
+    jvm = df.sparkSession.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for k, v in properties.items():
+        props.setProperty(k, v)
+    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        conn.createStatement().executeUpdate(merge)
+    finally:
+        conn.close()

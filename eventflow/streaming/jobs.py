@@ -151,3 +151,44 @@ def day_totals_updates(clicks: DataFrame, trigger_interval: str, query_name: str
     # estimate; the exact day totals are the batch query ``plans.windows.early_fire_day_totals``.
     return (totals.writeStream.outputMode("update").format("memory").queryName(query_name)
             .trigger(processingTime=trigger_interval).start())
+
+
+CHANGE_SCHEMA = T.StructType([
+    T.StructField("pos", T.LongType()),
+    T.StructField("op", T.StringType()),
+    T.StructField("before", T.StringType()),
+    T.StructField("after", T.StringType()),
+    T.StructField("ts_ms", T.LongType()),
+])
+
+
+def latest_account_changes(changes: DataFrame) -> DataFrame:
+    """Per account, its change with the largest log position (batch or stream). Repeated
+    deliveries of a position are harmless: the maximum does not change."""
+    from eventflow.plans.cdc import ACCOUNT_ROW_SCHEMA
+
+    image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
+    row = F.from_json(image, ACCOUNT_ROW_SCHEMA)
+    staged = changes.select("pos", "op", "ts_ms", row.alias("_r"))
+    latest = staged.groupBy(F.col("_r.id").alias("account_id")).agg(
+        F.max(F.struct("pos", "op", "ts_ms", F.col("_r.name").alias("name"), F.col("_r.age").alias("age"),
+                       F.col("_r.total_balance").try_cast("decimal(10,2)").alias("total_balance"))).alias("_l")
+    )
+    return latest.select(
+        "account_id", F.col("_l.name").alias("name"), F.col("_l.age").alias("age"),
+        F.col("_l.total_balance").alias("total_balance"), F.col("_l.pos").alias("last_pos"),
+        F.col("_l.ts_ms").alias("last_ts_ms"), (F.col("_l.op") == "d").alias("deleted"),
+    )
+
+
+def run_cdc_current_state(spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str,
+                          files_per_trigger: int | None = None, available_now: bool = True):
+    """Merge the change feed (snapshot files first, then changes) into a current-state
+    table keyed by account id. Read it with
+    ``upsert_log.read_current(spark, output_dir, ["account_id"], deleted="deleted")``."""
+    reader = spark.readStream.schema(CHANGE_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    stream = reader.parquet(source_dir)
+    writer = latest_account_changes(stream).writeStream.outputMode("update").foreachBatch(upsert_log.batch_writer(output_dir))
+    return _start(writer, checkpoint, available_now)
