@@ -131,7 +131,26 @@ def url_split_columns(clicks: DataFrame) -> DataFrame:
     return pieces.withColumn("word_len", utf16_length("word"))
 
 
-URL_SPLIT_UDTF_SQL = None  # UTF-16 lengths and split rules are checked against url_split_columns and literals.
+URL_SPLIT_UDTF_SQL = r"""
+WITH p AS (SELECT arrival_seq, "user",
+                  CASE WHEN url LIKE '%?%' AND regexp_replace(url, '[?]+$', '') = '' THEN []
+                       ELSE string_split(regexp_replace(url, '[?]+$', ''), '?') END AS pieces
+           FROM click_events WHERE url IS NOT NULL)
+SELECT arrival_seq, "user", w AS word,
+       CAST(length(w) + length(regexp_replace(w, '[^\x{10000}-\x{10FFFF}]', '', 'g')) AS INTEGER) AS word_len
+FROM p, unnest(pieces) AS t(w)
+"""
+
+
+URL_STRING_HASH_SQL = r"""
+WITH u AS (SELECT DISTINCT url FROM click_events WHERE url IS NOT NULL),
+units AS (SELECT url, flatten(list_transform(range(1, length(url) + 1), lambda i:
+            CASE WHEN unicode(substr(url, i, 1)) < 65536 THEN [CAST(unicode(substr(url, i, 1)) AS BIGINT)]
+                 ELSE [CAST(55296 + ((unicode(substr(url, i, 1)) - 65536) >> 10) AS BIGINT),
+                       CAST(56320 + ((unicode(substr(url, i, 1)) - 65536) & 1023) AS BIGINT)] END)) AS cu FROM u),
+h AS (SELECT url, list_reduce(list_prepend(CAST(0 AS BIGINT), cu), lambda acc, x: (acc * 31 + x) % 4294967296) AS h FROM units)
+SELECT url, CAST(CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END AS INTEGER) AS url_hash FROM h
+"""
 
 
 def url_string_hash(spark: SparkSession, base_dir: str) -> DataFrame:
