@@ -41,36 +41,37 @@ def is_long_text(s: str | Column) -> Column:
 
 
 # SQL body of the 32-bit string hash: h = sum(c_i * 31^(n-1-i)) over UTF-16 code
-# units c_i, modulo 2^32, read as a signed int. Units come from the UTF-16BE
-# encoding, four hex digits per unit.
+# units c_i, modulo 2^32, read as a signed int. The string is taken one code point at
+# a time (linear in its length); a code point above U+FFFF contributes its two
+# surrogate units 0xD800 + (cp - 0x10000) >> 10 and 0xDC00 + (cp - 0x10000) & 0x3FF.
 JAVA_STRING_HASH_SQL = """
 CASE WHEN s IS NULL THEN NULL ELSE (
   SELECT CAST(IF(h >= 2147483648, h - 4294967296, h) AS INT)
   FROM (SELECT aggregate(
-          sequence(0, length(hx) DIV 4 - 1),
+          transform(regexp_extract_all(s, '(?s).', 0), c -> CAST(ascii(c) AS BIGINT)),
           CAST(0 AS BIGINT),
-          (acc, i) -> pmod(acc * 31 + CAST(conv(substr(hx, i * 4 + 1, 4), 16, 10) AS BIGINT), 4294967296)
-        ) AS h
-        FROM (SELECT hex(encode(s, 'UTF-16BE')) AS hx))
+          (acc, cp) -> IF(cp < 65536,
+                          pmod(acc * 31 + cp, 4294967296),
+                          pmod(pmod(acc * 31 + 55296 + shiftright(cp - 65536, 10), 4294967296) * 31
+                               + 56320 + ((cp - 65536) & 1023), 4294967296))
+        ) AS h)
 ) END
 """
 
 
 def java_string_hash(s: str | Column) -> Column:
     """The JVM ``String.hashCode`` of a string column, as a native expression."""
-    hx = F.hex(F.encode(col_of(s), "UTF-16BE"))
-    n_units = (F.length(hx) / F.lit(4)).cast("int")
-    h = F.aggregate(
-        F.when(n_units > 0, F.sequence(F.lit(0), n_units - 1)).otherwise(F.array().cast("array<int>")),
-        F.lit(0).cast("long"),
-        lambda acc, i: F.pmod(
-            acc * 31 + F.conv(hx.substr(i * 4 + 1, F.lit(4)), 16, 10).cast("long"),
-            F.lit(4294967296),
-        ),
-    )
-    return F.when(hx.isNull(), F.lit(None)).otherwise(
-        F.when(h >= 2147483648, h - 4294967296).otherwise(h).cast("int")
-    )
+    c = col_of(s)
+    cps = F.transform(F.regexp_extract_all(c, F.lit("(?s)."), 0), lambda ch: F.ascii(ch).cast("long"))
+    m = F.lit(4294967296)
+
+    def step(acc, cp):
+        hi = F.lit(55296) + F.shiftright(cp - 65536, 10)
+        lo = F.lit(56320) + (cp - 65536).bitwiseAND(1023)
+        return F.when(cp < 65536, F.pmod(acc * 31 + cp, m)).otherwise(F.pmod(F.pmod(acc * 31 + hi, m) * 31 + lo, m))
+
+    h = F.aggregate(cps, F.lit(0).cast("long"), step)
+    return F.when(c.isNull(), F.lit(None)).otherwise(F.when(h >= 2147483648, h - 4294967296).otherwise(h).cast("int"))
 
 
 def register_string_hash(spark: SparkSession, name: str = "java_string_hash") -> str:
