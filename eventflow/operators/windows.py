@@ -133,12 +133,15 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_ms: int, seq: str
 
 
 def window_apply(
-    df: DataFrame, keys: Sequence[str], ts: str, size_ms: int, fn, schema: str
+    df: DataFrame, keys: Sequence[str], ts: str, size_ms: int, fn, schema: str, arrow: bool = False
 ) -> DataFrame:
-    """Run ``fn(pandas.DataFrame) -> pandas.DataFrame`` over the rows of each key and
-    tumbling window. The frame passed in holds the group's rows plus ``window_start``
+    """Run ``fn(pandas.DataFrame) -> pandas.DataFrame`` (or, with ``arrow``,
+    ``fn(pyarrow.Table) -> pyarrow.Table``, which skips the pandas conversion) over the
+    rows of each key and tumbling window. The frame passed in holds the group's rows plus ``window_start``
     and ``window_end``. Groups are bounded by the window length, not by the table."""
     staged = df.withColumn("window_start", window_start(ts, size_ms)).withColumn(
         "window_end", window_start(ts, size_ms) + size_ms
     )
+    if arrow:
+        return staged.groupBy(*keys, "window_start").applyInArrow(fn, schema)
     return staged.groupBy(*keys, "window_start").applyInPandas(fn, schema)

@@ -311,11 +311,34 @@ def summarize_window(rows):
     })
 
 
-def window_apply(spark: SparkSession, base_dir: str, fn=summarize_window, schema: str = WINDOW_SUMMARY_SCHEMA) -> DataFrame:
+def summarize_window_arrow(rows):
+    """``summarize_window`` on an Arrow table (no pandas conversion per group)."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    rows = rows.take(pc.sort_indices(rows, [("arrival_seq", "ascending")]))
+    urls = rows.column("url")
+    ts = rows.column("ts")
+    return pa.table({
+        "user": [rows.column("user")[0].as_py()],
+        "window_start": [rows.column("window_start")[0].as_py()],
+        "window_end": [rows.column("window_end")[0].as_py()],
+        "n_views": pa.array([rows.num_rows], pa.int64()),
+        "n_urls": pa.array([pc.count_distinct(urls, mode="only_valid").as_py()], pa.int64()),
+        "first_url": pa.array([urls[0].as_py()], pa.string()),
+        "last_url": pa.array([urls[-1].as_py()], pa.string()),
+        "span_ms": pa.array([pc.max(ts).as_py() - pc.min(ts).as_py()], pa.int64()),
+    })
+
+
+def window_apply(
+    spark: SparkSession, base_dir: str, fn=summarize_window_arrow, schema: str = WINDOW_SUMMARY_SCHEMA, arrow: bool = True
+) -> DataFrame:
+    """A caller's function over each user's views in each 10 s window (default: a summary)."""
     from eventflow.operators.windows import window_apply as apply_per_window
 
     views = _clicks(spark, base_dir).where(F.col("user").isNotNull()).select("user", "url", "ts", "arrival_seq")
-    return apply_per_window(views, ["user"], "ts", 10_000, fn, schema)
+    return apply_per_window(views, ["user"], "ts", 10_000, fn, schema, arrow=arrow)
 
 
 WINDOW_APPLY_SQL = """

@@ -138,3 +138,12 @@ def test_sensor_points(spark, tables):
     groups = rows_of(sensors.sensor_time_groups(spark, base).select("t_ms", F.transform("points", lambda x: x["p"]).alias("ps")), "t_ms", "ps")
     assert [g[1] for g in groups] == [["p3"], ["p1", "p2"]]
     assert len(rows_of(sensors.sensor_concat_ingest(spark, base), "msg_id")) == 3 + 6
+
+
+def test_window_apply_pandas_and_arrow_agree(spark, tables):
+    base = tables("click_events", _clicks(CLICK_CSV + [("ccc", None, 15500)]), CLICK_SCHEMA)
+    arrow = windows.window_apply(spark, base)
+    pandas = windows.window_apply(spark, base, fn=windows.summarize_window, arrow=False)
+    cols = arrow.columns
+    assert rows_of(arrow, *cols) == rows_of(pandas, *cols)
+    assert ("ccc", 10000, 20000, 3, 1, "/pic", None, 2500) in rows_of(arrow, *cols)
