@@ -17,6 +17,8 @@ MASK = (1 << 64) - 1
 BASE = 0x9E3779B97F4A7C15
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: White space, other control characters and ASCII punctuation.
+MARKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -64,15 +66,16 @@ class Chunk:
         """64-bit hashes of byte spans, with A-Z as a-z."""
         return mix((self.sums[end] - self.sums[start]) * self.back[start])
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and text number of every word."""
+    def words(self, marks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and text number of every run of bytes that aren't ``marks``."""
+        apart = marks[self.data]
         inside = np.zeros(len(self.data) + 2, np.int8)
-        inside[1:-1] = ~self.space
+        inside[1:-1] = ~apart
         step = np.diff(inside)
         start, end = np.flatnonzero(step[:-1] == 1), np.flatnonzero(step == -1)
         edges = self.bounds[1:-1]
         edges = edges[(edges > 0) & (edges < len(self.data))]
-        edges = np.unique(edges[~self.space[edges - 1] & ~self.space[edges]]) if len(edges) else edges
+        edges = np.unique(edges[~apart[edges - 1] & ~apart[edges]]) if len(edges) else edges
         if len(edges):  # words of neighbouring texts that touch
             start, end = np.sort(np.concatenate([start, edges])), np.sort(np.concatenate([end, edges]))
         return start, end, np.searchsorted(self.bounds, start, side="right") - 1
@@ -95,6 +98,12 @@ class Chunk:
         return np.where(blank, start, solid[first]), np.where(blank, start, solid[last - 1] + 1)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def distinct_in_text(text: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct (text, value) pairs, in that order."""
     order = np.lexsort((value, text))
