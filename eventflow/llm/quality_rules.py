@@ -85,6 +85,11 @@ def host_rates(judged: DataFrame) -> DataFrame:
     return hosts.join(F.broadcast(prior)).select("host", "n_docs", "n_failed", shrunk.alias("host_rate"))
 
 
+def document_failed() -> Column:
+    """Whether a document fails by its own counts."""
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+
+
 def quality_verdicts(docs: DataFrame, text: str = "text", host: str = "source", doc_id: str = "doc_id") -> DataFrame:
     """One row per document with its rule counts, its host's shrunken failure rate and the verdict.
 
@@ -94,8 +99,7 @@ def quality_verdicts(docs: DataFrame, text: str = "text", host: str = "source",
     form one host. An empty table gives an empty result; repeated rows are judged one by one.
     """
     base = docs.select(F.col(doc_id).alias("doc_id"), F.col(host).alias("host"), F.col(text).alias("text"))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    judged = written(rule_counts(base).drop("text").withColumn("failed", failed), "quality-rules")
+    judged = written(rule_counts(base).drop("text").withColumn("failed", document_failed()), "quality-rules")
     rates = host_rates(judged).select(F.col("host").alias("_host"), "host_rate")
     return (
         judged.join(rates, F.col("host").eqNullSafe(F.col("_host")), "left")
@@ -104,6 +108,19 @@ def quality_verdicts(docs: DataFrame, text: str = "text", host: str = "source",
     )
 
 
+def accepted_documents(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
+    """The rows of ``docs`` that :func:`quality_verdicts` keeps, with their columns.
+
+    Only the rejected hosts are joined back; a document's own rules are applied where it is read.
+    """
+    counted = docs.select(F.struct(*docs.columns).alias("row"), F.col(host).alias("host"), F.col(text).alias("text"))
+    judged = rule_counts(counted).withColumn("failed", document_failed())
+    rates = written(host_rates(judged.select("host", "failed")), "host-rates")
+    rejected = rates.where(F.col("host_rate") > MAX_HOST_RATE).select(F.col("host").alias("_host"))
+    good = judged.where(~F.col("failed"))
+    return good.join(rejected, F.col("host").eqNullSafe(F.col("_host")), "left_anti").select("row.*")
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule counts and the verdict of every document."""
     found = quality_verdicts(read_table(spark, base_dir, "documents"))
