@@ -29,7 +29,7 @@ from eventflow.sources.tables import read_table
 
 END = np.uint64(0x2545F4914F6CDD1D)
 PRIOR_WORDS = 100.0
-SHARD_BYTES = 48 << 20
+SHARD_BYTES = 24 << 20
 GROUP_TOKENS = 1 << 20
 #: Probabilities in 255 steps of equal ratio from 1e-10 to 1; 0 stands for none.
 STEP = 10 / 254

@@ -4,9 +4,10 @@ One pass over the texts stores each document's word hashes in shared files and i
 everything after works on places and small numbers. Documents with equal sets become one. Each
 set's rarest shingles go into index lists. A list is cut into blocks by position: a set can only
 be the smaller one of a pair while the shingle lies in its first ninth, so the other blocks are
-skipped for it. The lists are used twice. First each set is only compared with its neighbour in
-each list, which already joins groups of similar sets. Then the answers of a set hold for its
-whole group: only pairs from different groups are left to compare.
+skipped for it. The lists are used in turns. At first sets are only compared with the one set
+in each list that has the fewest shingles of its own, which joins most groups of similar sets. From then on the answers of a set hold
+for its whole group: only pairs from different groups are left to compare, and the last turn
+compares all of these.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ PERCENT = 80
 CELLS = 1 << 20
 SLICES = 64
 LIST_ROWS = 1 << 18
+HUBS = 1
 FACTORS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -154,37 +156,52 @@ def index_lists(sets: DataFrame, folder: str, size: int, percent: int) -> DataFr
     return written(sets.select("place").mapInArrow(index, kind).repartition(lists, "shingle").mapInArrow(shared, kind), "shingle-lists")
 
 
-def list_pairs(lists: DataFrame, percent: int, neighbours: bool) -> DataFrame:
-    """Pairs (a, b) of places that share a list and may be similar by size and position.
+def list_pairs(lists: DataFrame, percent: int, hubs: int | None = None) -> DataFrame:
+    """Pairs (a, b) of places from different groups that share a list and may be similar by size and position.
 
-    ``neighbours``: only the nearest smaller set before each; else all that are in another group.
+    With ``hubs``, sets are only paired with that many of each list: those that have the shingle
+    earliest, which are the sets with the fewest shingles of their own. Without it, all pairs.
     """
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        table = pa.Table.from_batches(batches)
-        value, place, n, position, group = (table[c].to_numpy() for c in ("shingle", "place", "n", "position", "group"))
+    def fitting(n, position, group, left, right):
+        small, large = np.minimum(n[left], n[right]), np.maximum(n[left], n[right])
+        enough = -(-percent * (small + large) // (100 + percent))
+        reach = np.minimum(n[left] - position[left], n[right] - position[right]) >= enough
+        return reach & (100 * small >= percent * large) & (group[left] != group[right])
+
+    def hub_pairs(value, place, n, position, group) -> Iterator[np.ndarray]:
+        order = np.lexsort((place, position, value))
+        first = np.searchsorted(value[order], value[order])
+        for k in range(hubs):
+            hub = np.minimum(first + k, len(order) - 1)
+            left, right = order[hub], order
+            own = (value[left] == value[right]) & fitting(n, position, group, left, right)
+            yield np.stack([place[left[own]], place[right[own]]], 1)
+
+    def all_pairs(value, place, n, position, group) -> Iterator[np.ndarray]:
         order = np.lexsort((place, n, value))
-        value, place, n, position, group = (c[order].astype(np.int64) for c in (value, place, n, position, group))
+        value, place, n, position, group = (c[order] for c in (value, place, n, position, group))
         # The smaller set of a pair has the shingle in its first block; sets are in order of size.
         block = np.flatnonzero(n - position >= -(-2 * percent * n // (100 + percent)))
+        right = np.arange(len(value))
+        before = np.searchsorted(block, right)
         step = 1
-        open_rows = np.arange(len(value))
-        before = np.searchsorted(block, open_rows)
-        found = []
-        while len(open_rows):
-            at = before[open_rows] - step
-            open_rows, at = open_rows[at >= 0], at[at >= 0]
-            left = block[at]
-            near = (value[left] == value[open_rows]) & (100 * n[left] >= percent * n[open_rows])
-            open_rows, left = open_rows[near], left[near]
-            enough = -(-percent * (n[left] + n[open_rows]) // (100 + percent))
-            fits = (np.minimum(n[left] - position[left], n[open_rows] - position[open_rows]) >= enough) & (group[left] != group[open_rows])
-            a, b = place[left[fits]], place[open_rows[fits]]
-            found.append(np.stack([np.minimum(a, b), np.maximum(a, b)], 1))
-            if neighbours:
-                break
+        while len(right):
+            at = before[right] - step
+            right, at = right[at >= 0], at[at >= 0]
+            near = (value[block[at]] == value[right]) & (100 * n[block[at]] >= percent * n[right])
+            right, left = right[near], block[at[near]]
+            own = fitting(n, position, group, left, right)
+            yield np.stack([place[left[own]], place[right[own]]], 1)
             step += 1
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        table = pa.Table.from_batches(batches)
+        columns = [table[c].to_numpy().astype(np.int64) for c in ("shingle", "place", "n", "position", "group")]
+        found = [np.empty((0, 2), np.int64)]
+        for rows in (all_pairs if hubs is None else hub_pairs)(*columns):
+            found.append(np.sort(rows, 1))
             if sum(map(len, found)) > 4 * LIST_ROWS:
                 found = [unique_pairs(found)]
                 if len(found[0]) > 2 * LIST_ROWS:
@@ -239,11 +256,13 @@ def similar_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     some = rows.where("n > 0")
     sets = written(some.groupBy("mark_a", "mark_b", "n").agg(F.min("place").alias("place"), F.min("doc_id").alias("first_id")), "distinct-sets")
     lists = index_lists(sets, folder, size, percent)
-    near = similar(list_pairs(lists.withColumn("group", F.col("place")), percent, True), folder, size, percent)
-    groups = connected_components(near).select(F.col("node").alias("place"), F.col("root").alias("group"))
-    grouped = lists.join(groups, "place", "left").withColumn("group", F.coalesce("group", "place"))
-    rest = similar(list_pairs(grouped, percent, False), folder, size, percent)
-    roots = connected_components(near.unionByName(rest)).withColumnRenamed("node", "place")
+    links, grouped = None, lists.withColumn("group", F.col("place"))
+    for hubs in (HUBS, None):
+        found = similar(list_pairs(grouped, percent, hubs), folder, size, percent)
+        links = found if links is None else links.unionByName(found)
+        roots = connected_components(links).withColumnRenamed("node", "place")
+        if hubs is not None:
+            grouped = lists.join(roots, "place", "left").withColumn("group", F.coalesce("root", "place")).drop("root")
     sets = written(sets.join(roots, "place", "left").withColumn("root", F.coalesce("root", "place")), "grouped-sets")
     smallest = sets.groupBy("root").agg(F.min("first_id").alias("component_id"))
     answers = sets.join(smallest, "root").select("mark_a", "mark_b", "n", "component_id")
