@@ -23,7 +23,7 @@ from eventflow.sources.tables import read_table
 GRAMS = (3, 4, 5)
 BUCKETS = 1 << 17
 WIDTH = 16
-MAX_TOXIC, MAX_CLEAN = 3000, 6000
+MAX_TOXIC, MAX_CLEAN = 1200, 2400
 
 
 @dataclass
@@ -68,36 +68,29 @@ def highest(score: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, np
 
 
 def gathered(texts: pa.Array) -> Words:
-    """The words of a whole training sample."""
-    parts = [(c.first, distinct_words(c)) for c in chunks(texts)]
-    shift = np.cumsum([0, *(w.n for _, w in parts)])
-    return Words(
-        np.concatenate([w.gram for _, w in parts]),
-        np.concatenate([w.owner + s for (_, w), s in zip(parts, shift, strict=False)]),
-        int(shift[-1]),
-        np.concatenate([w.word + s for (_, w), s in zip(parts, shift, strict=False)]),
-        np.concatenate([w.text + first for first, w in parts]),
-    )
+    """The words of a whole training sample, with the n-grams in the order of their words."""
+    grams, owners, words, numbers, n = [], [], [], [], 0
+    for chunk in chunks(texts):
+        own = distinct_words(chunk)
+        order = np.argsort(own.owner, kind="stable")
+        grams.append(own.gram[order].astype(np.int32))
+        owners.append((own.owner[order] + n).astype(np.int32))
+        words.append(own.word + n)
+        numbers.append(own.text + chunk.first)
+        n += own.n
+    return Words(np.concatenate(grams), np.concatenate(owners), n, np.concatenate(words), np.concatenate(numbers))
 
 
 def contrast(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """A first value for each n-gram: how much more often toxic texts have it than clean ones."""
-    word_text = distinct(words.text * words.n + words.word)
-    text_of, word_of = word_text // words.n, word_text % words.n
-    order = np.argsort(words.owner, kind="stable")
-    many = np.bincount(words.owner, minlength=words.n)
-    first = np.cumsum(many) - many
-    reps = many[word_of]
-    at = np.repeat(first[word_of], reps) + np.arange(reps.sum()) - np.repeat(np.cumsum(reps) - reps, reps)
-    seen = distinct(np.repeat(text_of, reps) * BUCKETS + words.gram[order[at]])
-    label, gram = toxic[seen // BUCKETS], seen % BUCKETS
-    a, b = np.bincount(gram[label], minlength=BUCKETS), np.bincount(gram[~label], minlength=BUCKETS)
-    return np.log((a + 0.5) / (toxic.sum() + 1)) - np.log((b + 0.5) / ((~toxic).sum() + 1))
+    """A first value for each n-gram: how much more often toxic texts have words with it than clean ones."""
+    pairs = distinct(words.text * words.n + words.word)
+    label, word = toxic[pairs // words.n], pairs % words.n
+    seen = [np.bincount(words.gram, weights=np.bincount(word[own], minlength=words.n)[words.owner], minlength=BUCKETS) for own in (label, ~label)]
+    return np.log((seen[0] + 0.5) / (toxic.sum() + 1)) - np.log((seen[1] + 0.5) / ((~toxic).sum() + 1))
 
 
 def fit_words(words: Words, chosen: np.ndarray, label: np.ndarray, model: dict, rng: np.random.Generator, epochs: int = 3, rate: float = 0.3) -> None:
     """Train vectors and softmax on the ``chosen`` words, in place (AdaGrad, small batches)."""
-    order = np.argsort(words.owner, kind="stable")
     many = np.bincount(words.owner, minlength=words.n)
     first = np.cumsum(many) - many
     vectors, softmax, bias = model["vectors"], model["softmax"], model["bias"]
@@ -108,7 +101,7 @@ def fit_words(words: Words, chosen: np.ndarray, label: np.ndarray, model: dict,
             reps = many[own]
             row = np.repeat(np.arange(len(own)), reps)
             at = np.repeat(first[own], reps) + np.arange(reps.sum()) - np.repeat(np.cumsum(reps) - reps, reps)
-            gram = words.gram[order[at]]
+            gram = words.gram[at]
             bounds = np.cumsum(reps) - reps
             x = np.add.reduceat(vectors[gram], bounds) / reps[:, None]
             z = x @ softmax + bias
