@@ -1,7 +1,7 @@
 """Packaged entry point: ``python -m eventflow wordcount <text files> [output folder]``.
 
-Counts space-separated words of text files (Java ``split`` rules) and prints or
-writes ``word, cnt``.
+Counts space-separated words of text files (Java ``split`` rules) and prints every
+word with its count, or writes them as Parquet.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ def main(argv: list[str]) -> int:
     if len(argv) > 2:
         counts.write.mode("overwrite").parquet(argv[2])
     else:
-        counts.show(50, truncate=False)
+        for row in counts.toLocalIterator():
+            print(row["word"], row["cnt"], sep="\t")
     spark.stop()
     return 0
 

@@ -19,11 +19,13 @@ POINT_SHAPE = "OBJECT<p: STRING, q: STRING, t: STRING, v: STRING>"
 
 
 def payload_elements(payload: str | Column) -> Column:
-    """The raw JSON text of each element of a payload that is exactly one JSON array;
-    null when the payload is null, empty, truncated or not a single array."""
-    wrapped = F.from_json(F.concat(F.lit("["), col_of(payload), F.lit("]")), "array<string>")
-    single = wrapped.isNotNull() & (F.size(wrapped) == 1) & F.startswith(F.ltrim(wrapped[0]), F.lit("["))
-    return F.when(single, F.from_json(wrapped[0], "array<string>"))
+    """The elements of a payload that is exactly one JSON array, as variants.
+
+    Null when the payload is null, empty, truncated, single-quoted or anything but one array.
+    An object that repeats a key makes the whole payload invalid.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), col_of(payload), F.lit("]")), "array<array<variant>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
 
 
 def merge_concatenated_arrays(payload: str | Column) -> Column:
@@ -40,10 +42,9 @@ def explode_points(messages: DataFrame, payload: str = "payload", id_col: str =
     """
     elems = messages.select(
         F.col(id_col).alias("msg_id"),
-        F.posexplode(payload_elements(payload)).alias("pos", "elem"),
+        F.posexplode(payload_elements(payload)).alias("pos", "j"),
     )
-    parsed = elems.select("msg_id", "pos", F.try_parse_json("elem").alias("j"))
-    shaped = parsed.where(F.schema_of_variant("j") == POINT_SHAPE)
+    shaped = elems.where(F.schema_of_variant("j") == POINT_SHAPE)
     points = shaped.select(
         "msg_id",
         "pos",
@@ -56,6 +57,6 @@ def explode_points(messages: DataFrame, payload: str = "payload", id_col: str =
     return (
         points.where(F.trim(F.col("v")) != "false")
         .withColumn("t_ms", F.unix_millis(t_parsed))
-        .where(F.col("t_ms").isNotNull() & F.regexp_like("t", F.lit(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$")))
+        .where(F.col("t_ms").isNotNull() & F.regexp_like("t", F.lit(r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}\z")))
         .select("msg_id", F.col("pos").cast("int").alias("pos"), "p", "t_ms", "v", "q")
     )

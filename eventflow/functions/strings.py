@@ -20,7 +20,7 @@ _SUPPLEMENTARY = "[\\x{10000}-\\x{10FFFF}]"
 def java_split(s: str | Column, separator_class: str) -> Column:
     """Split on a one-character regex class (``"[?]"``, ``"[ ,]"``) like ``String.split``."""
     c = col_of(s)
-    stripped = F.regexp_replace(c, f"{separator_class}+$", "")
+    stripped = F.regexp_replace(c, f"{separator_class}+\\z", "")
     has_sep = F.regexp_like(c, F.lit(separator_class))
     return (
         F.when(c.isNull(), F.lit(None))
@@ -37,7 +37,7 @@ def utf16_length(s: str | Column) -> Column:
 def is_long_text(s: str | Column) -> Column:
     """True when ``s`` is an optional ``-`` and decimal digits that fit in ``bigint``."""
     c = col_of(s)
-    return F.regexp_like(c, F.lit("^-?[0-9]+$")) & c.try_cast("long").isNotNull()
+    return F.regexp_like(c, F.lit(r"\A-?[0-9]+\z")) & c.try_cast("long").isNotNull()
 
 
 # SQL body of the 32-bit string hash: h = sum(c_i * 31^(n-1-i)) over UTF-16 code

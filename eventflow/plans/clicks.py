@@ -106,8 +106,8 @@ CREATE OR REPLACE TEMPORARY FUNCTION {name}(u STRING)
 RETURNS TABLE (word STRING, word_len INT)
 RETURN SELECT w, CAST(length(w) + length(regexp_replace(w, '[^\\\\x{{10000}}-\\\\x{{10FFFF}}]', '')) AS INT)
 FROM (SELECT explode(
-  CASE WHEN u LIKE '%?%' AND regexp_replace(u, '[?]+$', '') = '' THEN array()
-       ELSE split(regexp_replace(u, '[?]+$', ''), '[?]', -1) END) AS w)
+  CASE WHEN u LIKE '%?%' AND regexp_replace(u, '[?]+\\\\z', '') = '' THEN array()
+       ELSE split(regexp_replace(u, '[?]+\\\\z', ''), '[?]', -1) END) AS w)
 """
 
 
@@ -133,8 +133,8 @@ def url_split_columns(clicks: DataFrame) -> DataFrame:
 
 URL_SPLIT_UDTF_SQL = r"""
 WITH p AS (SELECT arrival_seq, "user",
-                  CASE WHEN url LIKE '%?%' AND regexp_replace(url, '[?]+$', '') = '' THEN []
-                       ELSE string_split(regexp_replace(url, '[?]+$', ''), '?') END AS pieces
+                  CASE WHEN url LIKE '%?%' AND regexp_replace(url, '[?]+\\\\z', '') = '' THEN []
+                       ELSE string_split(regexp_replace(url, '[?]+\\\\z', ''), '?') END AS pieces
            FROM click_events WHERE url IS NOT NULL)
 SELECT arrival_seq, "user", w AS word,
        CAST(length(w) + length(regexp_replace(w, '[^\x{10000}-\x{10FFFF}]', '', 'g')) AS INTEGER) AS word_len
@@ -198,3 +198,22 @@ WEIGHTED_AVG_TS_SQL = """
 SELECT "user", CAST(sum(CAST(ts AS HUGEINT)) // count(*) AS BIGINT) AS w_avg_ts
 FROM click_events WHERE "user" IS NOT NULL GROUP BY 1
 """
+
+
+def visitor_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the users first seen on a day, how many come back on each later day.
+
+    Views become one row per user and day before users are compared, so a busy user is a few rows.
+    """
+    day = F.to_date(F.timestamp_millis("ts"))
+    days = _clicks(spark, base_dir).where(F.col("user").isNotNull()).groupBy("user", day.alias("day")).agg(F.count(F.lit(1)).alias("views"))
+    seen = days.groupBy("user").agg(F.min("day").alias("cohort_day"), F.collect_list("day").alias("days"))
+    back = seen.select("cohort_day", F.explode("days").alias("day"))
+    return back.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("day_no")).agg(F.count(F.lit(1)).alias("users"))
+
+
+VISITOR_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT "user", CAST(make_timestamp(ts * 1000) AS DATE) AS day FROM click_events WHERE "user" IS NOT NULL),
+f AS (SELECT *, min(day) OVER (PARTITION BY "user") AS cohort_day FROM d)
+SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS day_no, count(*) AS users FROM f GROUP BY 1, 2
+"""

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventflow.operators.sequence import SEQ_BUCKET_WIDTH, TIME_BUCKET_MS, neighbour_frame, order_bucket, prefix_scan, with_positions
+from eventflow.operators.sequence import SEQ_BUCKET_WIDTH, neighbour_frame, order_bucket, with_positions
 from eventflow.sources.tables import read_table
 
-# The rule table is a small, fixed-size dimension; it is broadcast only when its
-# row count is below this bound, otherwise joined by shuffle.
-RULES_BROADCAST_MAX_ROWS = 100_000
-
 
 def action_pairs(actions: DataFrame) -> DataFrame:
     """Each action with the previous action of the same user in arrival order."""
@@ -21,38 +17,22 @@ def action_pairs(actions: DataFrame) -> DataFrame:
     return paired.where(F.col("pos") > 1).drop("_own", "_blk", "pos")
 
 
-def _bounded(rules: DataFrame) -> DataFrame:
-    n = rules.limit(RULES_BROADCAST_MAX_ROWS + 1).count()
-    return F.broadcast(rules) if n <= RULES_BROADCAST_MAX_ROWS else rules
-
-
-def rule_in_force(events: DataFrame, rules: DataFrame, ts: str = "ts") -> DataFrame:
-    """Attach to each event the rule with the largest ``valid_from <= ts`` (ties: largest
-    ``rule_id``): an as-of join done as one ordered scan over events and rule versions."""
-    tagged = events.withColumn("_is_rule", F.lit(False)).withColumn("_rule", F.lit(None).cast(
-        "struct<valid_from:bigint,rule_id:bigint,action1:string,action2:string>"))
-    versions = rules.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in events.schema.fields if f.name != ts],
-        F.col("valid_from").alias(ts), F.lit(True).alias("_is_rule"),
-        F.struct("valid_from", "rule_id", "action1", "action2").alias("_rule"),
-    ).select(*tagged.columns)
-    both = tagged.unionByName(versions)
-    # Rule versions sort before events at the same time, so valid_from <= ts applies.
-    scanned = prefix_scan(
-        both, [], [ts, F.col("_is_rule").desc()], order_bucket(ts, TIME_BUCKET_MS), [("_in_force", "max", F.col("_rule"))]
-    )
-    return scanned.where(~F.col("_is_rule")).drop("_is_rule", "_rule")
+def rule_periods(rules: DataFrame) -> DataFrame:
+    """Each rule with the time ``valid_to`` at which the next one replaces it (null: still in force).
+
+    Of rules published at the same time the one with the largest ``rule_id`` counts. Rules are
+    few, so their order is found in one task.
+    """
+    latest = rules.groupBy("valid_from").agg(F.max(F.struct("rule_id", "action1", "action2")).alias("_r"))
+    return latest.select("valid_from", "_r.*", F.lead("valid_from").over(Window.orderBy("valid_from")).alias("valid_to"))
 
 
 def behavior_rule_match(spark: SparkSession, base_dir: str) -> DataFrame:
     actions = read_table(spark, base_dir, "user_actions").select("user_id", "action", "ts", "arrival_seq")
-    pairs = action_pairs(actions)
-    rules = read_table(spark, base_dir, "action_rules")
-    ruled = rule_in_force(pairs, rules)
-    hit = (F.col("_in_force.action1") == F.col("prev_action")) & (F.col("_in_force.action2") == F.col("action"))
-    return ruled.where(hit).select(
-        "user_id", "prev_action", "action", "ts", "arrival_seq", F.col("_in_force.rule_id").alias("rule_id")
-    )
+    rules = rule_periods(read_table(spark, base_dir, "action_rules"))
+    in_force = (F.col("valid_from") <= F.col("ts")) & (F.col("valid_to").isNull() | (F.col("ts") < F.col("valid_to")))
+    cond = (F.col("action1") == F.col("prev_action")) & (F.col("action2") == F.col("action")) & in_force
+    return action_pairs(actions).join(rules, cond).select("user_id", "prev_action", "action", "ts", "arrival_seq", "rule_id")
 
 
 _PAIRS_CTE = """
@@ -72,7 +52,7 @@ WHERE rule.a1 = prev_action AND rule.a2 = action
 def behavior_rule_match_all(spark: SparkSession, base_dir: str) -> DataFrame:
     actions = read_table(spark, base_dir, "user_actions").select("user_id", "action", "ts", "arrival_seq")
     pairs = action_pairs(actions)
-    rules = _bounded(read_table(spark, base_dir, "action_rules"))
+    rules = read_table(spark, base_dir, "action_rules")
     cond = (
         (F.col("action1") == F.col("prev_action")) & (F.col("action2") == F.col("action"))
         & (F.col("valid_from") <= F.col("ts"))

@@ -139,18 +139,49 @@ def run_chunked_delivery(clicks: DataFrame, receiver_factory, checkpoint: str, c
     return _start(cols.writeStream.foreachBatch(chunked_delivery(receiver_factory, chunk_size)), checkpoint, available_now)
 
 
-def day_totals_updates(clicks: DataFrame, trigger_interval: str, query_name: str):
-    """Early-firing day totals: ``(day_start, pv, uv)`` re-emitted in update mode every
-    ``trigger_interval`` of processing time while the day is open, into a memory table."""
+def run_day_totals(clicks: DataFrame, output_dir: str, checkpoint: str, trigger_interval: str | None = None):
+    """Day totals that are also reported while the day is open: ``(day_start, pv, uv)`` after every trigger.
+
+    The stream counts views per day and user. Each batch stores the counts that changed, then
+    sums the current ones, so users are counted exactly. Reports lie under ``totals`` by
+    ``batch_id``; without ``trigger_interval`` the job stops when the input is read.
+    """
     from eventflow.functions.time import DAY_MS
 
-    totals = clicks.groupBy(window_start("ts", DAY_MS).alias("day_start")).agg(
-        F.count(F.lit(1)).alias("pv"), F.approx_count_distinct("user").alias("uv_estimate")
-    )
-    # A stream cannot chain two aggregations in update mode, so the live user count is an
-    # estimate; the exact day totals are the batch query ``plans.windows.early_fire_day_totals``.
-    return (totals.writeStream.outputMode("update").format("memory").queryName(query_name)
-            .trigger(processingTime=trigger_interval).start())
+    counts = clicks.groupBy(window_start("ts", DAY_MS).alias("day_start"), "user").agg(F.count(F.lit(1)).alias("cnt"))
+
+    def _batch(batch: DataFrame, batch_id: int) -> None:
+        upsert_log.write_batch(batch, batch_id, f"{output_dir}/users")
+        current = upsert_log.read_current(batch.sparkSession, f"{output_dir}/users", ["day_start", "user"])
+        totals = current.groupBy("day_start").agg(F.sum("cnt").alias("pv"), F.count("user").alias("uv"))
+        upsert_log.write_batch(totals, batch_id, f"{output_dir}/totals")
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=trigger_interval) if trigger_interval else writer.trigger(availableNow=True)).start()
+
+
+def with_event_time(events: DataFrame, delay: str, ts: str = "ts") -> DataFrame:
+    """Events with ``event_time`` from epoch milliseconds; the watermark stays ``delay`` behind the latest."""
+    return events.withColumn("event_time", F.timestamp_millis(ts)).withWatermark("event_time", delay)
+
+
+def run_url_ranking(clicks: DataFrame, output_dir: str, checkpoint: str, delay: str, n: int = 2, available_now: bool = True):
+    """The ``n`` most viewed URLs of each 10-second window sliding by 5 seconds, once the window is complete.
+
+    A window is counted and ranked when the watermark has passed its end; views that come later
+    than ``delay`` are left out. Each batch overwrites its own folder, so a replay adds nothing.
+    """
+    from eventflow.operators.windows import top_n
+
+    views = with_event_time(clicks.where(F.col("url").isNotNull()), delay)
+    counts = views.groupBy(F.window("event_time", "10 seconds", "5 seconds").alias("w"), "url").agg(F.count(F.lit(1)).alias("cnt"))
+    closed = counts.select(F.unix_millis("w.start").alias("window_start"), F.unix_millis("w.end").alias("window_end"), "url", "cnt")
+
+    def _batch(batch: DataFrame, batch_id: int) -> None:
+        ranked = top_n(batch, ["window_start"], [F.col("cnt").desc(), F.col("url").asc()], n)
+        upsert_log.write_batch(ranked.select("window_start", "window_end", "url", "cnt", "rnk"), batch_id, output_dir)
+
+    return _start(closed.writeStream.outputMode("append").foreachBatch(_batch), checkpoint, available_now)
 
 
 CHANGE_SCHEMA = T.StructType([

@@ -54,8 +54,15 @@ def test_sensor_ingest_restart_exactly_once(spark, root, scratch):
         spark, f"{scratch}/src", points, quarantine, ckpt, files_per_trigger=1))
     assert _bag(jobs.read_points(spark, points)) == _bag(sensors.sensor_json_ingest(spark, base))
     bad = spark.read.parquet(quarantine)
-    assert bad.count() > 0
-    assert bad.where(F.col("payload").startswith("[") & ~F.col("payload").contains("][")).count() <= bad.count()
+    expected = set()
+    for row in read_table(spark, base, "sensor_messages").collect():
+        try:
+            whole = isinstance(json.loads(row.payload or ""), list)
+        except ValueError:
+            whole = False
+        if not whole:
+            expected.add(row.msg_id)
+    assert expected and {r.msg_id for r in bad.collect()} == expected
 
 
 def test_hourly_counts_restart(spark, root, scratch):
@@ -110,3 +117,35 @@ def test_file_export_and_routes(spark, root, scratch):
     routed = spark.read.parquet(f"{scratch}/routes")
     assert routed.count() == clicks.count()
     assert routed.where("route = 'no_user'").count() == clicks.where("user IS NULL").count()
+
+
+def test_url_ranking_restart_ranks_only_complete_windows(spark, root, scratch):
+    base = os.path.join(root, "sf0.001")
+    clicks = read_table(spark, base, "click_events")
+    files = _split_into_files(clicks, "arrival_seq", f"{scratch}/all")
+    far = clicks.limit(1).withColumn("ts", F.lit(4_000_000_000_000)).withColumn("url", F.lit("/far"))
+    far.coalesce(1).write.parquet(f"{scratch}/far")  # closes all earlier windows
+    out = f"{scratch}/out"
+
+    def run():
+        stream = spark.readStream.schema(clicks.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/src")
+        return jobs.run_url_ranking(stream, out, f"{scratch}/ckpt", "4 hours")
+
+    _replay_in_two_runs(files, f"{scratch}/src", run)
+    shutil.copy(glob.glob(f"{scratch}/far/*.parquet")[0], f"{scratch}/src")
+    run().awaitTermination()
+    ranked = spark.read.parquet(out).drop("batch_id")
+    assert _bag(ranked) == _bag(windows.sliding_url_topn(spark, base))
+
+
+def test_day_totals_count_users_exactly(spark, root, scratch):
+    base = os.path.join(root, "sf0.001")
+    clicks = read_table(spark, base, "click_events")
+    files = _split_into_files(clicks, "arrival_seq", f"{scratch}/all")
+    _replay_in_two_runs(files, f"{scratch}/src", lambda: jobs.run_day_totals(
+        spark.readStream.schema(clicks.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/src"),
+        f"{scratch}/out", f"{scratch}/ckpt"))
+    reports = spark.read.parquet(f"{scratch}/out/totals")
+    assert reports.select("batch_id").distinct().count() == 4
+    last = upsert_log.read_current(spark, f"{scratch}/out/totals", ["day_start"])
+    assert _bag(last.select("day_start", "pv", "uv")) == _bag(windows.early_fire_day_totals(spark, base))
