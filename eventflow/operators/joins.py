@@ -72,13 +72,3 @@ def window_cogroup(
         F.sort_array(F.collect_list(F.when(~F.col("_left"), F.col("_t")))).alias(right_name),
     )
     return grouped
-
-
-def version_ranges(versions: DataFrame, id_col: str, order_col: str, from_col: str, is_end: F.Column) -> DataFrame:
-    """Validity ranges ``[valid_from, valid_to)`` of row versions: each version is valid
-    until the same id's next change (an end marker closes it); the last stays open."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(id_col).orderBy(order_col)
-    ranged = versions.withColumn("valid_from", F.col(from_col)).withColumn("valid_to", F.lead(from_col).over(w))
-    return ranged.where(~is_end)

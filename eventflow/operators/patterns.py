@@ -83,25 +83,10 @@ def first_following(
     )
 
 
-def last_preceding(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    bucket: Column,
-    is_target: Column,
-    value: Column,
-    name: str,
-) -> DataFrame:
-    """For each row, ``value`` of the nearest earlier-or-same row (at or before it in
-    ``order``) that satisfies ``is_target``. ``value`` must start with the order columns."""
-    return prefix_scan(df, keys, order, bucket, [(name, "max", F.when(is_target, value))], frame="inclusive")
-
-
 __all__ = [
     "SEQ_BUCKET_WIDTH",
     "consecutive_runs",
     "event_order_positions",
     "first_following",
-    "last_preceding",
     "strict_sequence",
 ]

@@ -105,31 +105,30 @@ def cumulate(
     return grid.select(*out)
 
 
-def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_ms: int, seq: str = "arrival_seq") -> DataFrame:
-    """Rows grouped into sessions per key: consecutive rows (by ``ts``, then ``seq``) at most
-    ``gap_ms`` apart share a session. Returns ``keys, session_start, session_end (last ts +
-    gap), cnt``.
-
-    Session boundaries come from the previous row (a one-row look-back) and session ids
-    from a running maximum, both bucketed, so a key with endless activity is still spread
-    over many tasks; the final per-session aggregate merges map-side.
+def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_ms: int, bucket_ms: int = 60_000) -> DataFrame:
+    """Rows grouped into sessions per key: consecutive rows (by ``ts``) at most ``gap_ms`` apart
+    share a session. Returns ``keys, session_start, session_end (last ts + gap), cnt``.
+
+    Sessions are first built inside buckets of ``bucket_ms``, so a key with endless activity is
+    spread over many tasks. Only the first and the last session of a bucket can go on in another
+    one; these few are then joined up per key.
     """
-    from eventflow.operators.sequence import (
-        SEQ_BUCKET_WIDTH, TIME_BUCKET_MS, neighbour_frame, order_bucket, prefix_scan, with_positions,
+    def numbered(rows: DataFrame, part: list[str], start: str, end: str) -> DataFrame:
+        w = Window.partitionBy(*part).orderBy(start)
+        new = F.when(F.col(start) - F.lag(end).over(w) <= gap_ms, 0).otherwise(1)
+        return rows.withColumn("_new", new).withColumn("_sid", F.sum("_new").over(w.rowsBetween(UNBOUNDED, CURRENT)))
+
+    bucket = [*keys, "_bkt"]
+    rows = df.select(*keys, F.col(ts).alias("_t"), F.floor(F.col(ts) / F.lit(bucket_ms)).alias("_bkt"))
+    built = numbered(rows, bucket, "_t", "_t").groupBy(*bucket, "_sid").agg(
+        F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.count(F.lit(1)).alias("cnt")
     )
-
-    numbered = with_positions(df, keys, [ts, seq], order_bucket(ts, TIME_BUCKET_MS))
-    laid, w = neighbour_frame(numbered, keys, "pos", before=1)
-    prev = F.lag(ts).over(w)
-    flagged = laid.withColumn("_new", prev.isNull() | (F.col(ts) - prev > gap_ms)).where("_own").drop("_own", "_blk")
-    scanned = prefix_scan(
-        flagged, keys, ["pos"], order_bucket("pos", SEQ_BUCKET_WIDTH),
-        [("_sid", "max", F.when(F.col("_new"), F.col("pos")).otherwise(F.lit(0)).cast("long"))],
+    built = built.withColumn("_edge", (F.col("_sid") == 1) | (F.col("_sid") == F.max("_sid").over(Window.partitionBy(*bucket))))
+    joined = numbered(built.where("_edge").drop("_sid"), list(keys), "_start", "_end").groupBy(*keys, "_sid").agg(
+        F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("cnt").alias("cnt")
     )
-    tcol = F.col(ts)
-    return scanned.groupBy(*keys, "_sid").agg(
-        F.min(tcol).alias("session_start"), (F.max(tcol) + gap_ms).alias("session_end"), F.count(F.lit(1)).alias("cnt"),
-    ).drop("_sid")
+    out = [*keys, F.col("_start").alias("session_start"), (F.col("_end") + gap_ms).alias("session_end"), "cnt"]
+    return built.where("NOT _edge").select(*out).unionByName(joined.select(*out))
 
 
 def window_apply(

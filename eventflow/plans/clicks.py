@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.strings import java_split, register_string_hash, utf16_length
-from eventflow.functions.time import truncating_div
 from eventflow.sources.tables import read_table
 
 
@@ -185,13 +185,24 @@ def weighted_avg_ts(spark: SparkSession, base_dir: str, weight: int = 1) -> Data
     )
 
 
-def weighted_average(df: DataFrame, group_cols: list[str], value: str, weight: str) -> DataFrame:
-    """Truncated ``sum(value * weight) / sum(weight)`` per group; null when weights sum to 0."""
-    agg = df.groupBy(*group_cols).agg(
-        F.sum(F.col(value).cast("decimal(38,0)") * F.col(weight)).alias("_vw"),
-        F.sum(F.col(weight).cast("decimal(38,0)")).alias("_w"),
-    )
-    return agg.select(*group_cols, truncating_div("_vw", "_w").alias("w_avg"))
+def register_weighted_aggregate(spark: SparkSession, name: str = "weighted_avg") -> str:
+    """Register the aggregate ``weighted_avg(value BIGINT, weight BIGINT)`` for SQL.
+
+    It is exact, rounds toward zero, skips rows with a null and gives null when the weights sum to
+    zero. All rows of a group go through one task: for very large groups, count equal values first
+    and pass the counts as weights, or use :func:`weighted_avg_ts`, whose sums merge.
+    """
+    @F.arrow_udf("long")
+    def weighted_avg(value: pa.Array, weight: pa.Array) -> int:
+        pairs = [(v, w) for v, w in zip(value.to_pylist(), weight.to_pylist(), strict=True) if None not in (v, w)]
+        total, weights = sum(v * w for v, w in pairs), sum(w for _, w in pairs)
+        if not weights:
+            return None
+        size = abs(total) // abs(weights)
+        return size if (total < 0) == (weights < 0) else -size
+
+    spark.udf.register(name, weighted_avg)
+    return name
 
 
 WEIGHTED_AVG_TS_SQL = """

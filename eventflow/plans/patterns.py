@@ -10,10 +10,17 @@ from eventflow.operators.patterns import (
     consecutive_runs,
     event_order_positions,
     first_following,
-    last_preceding,
     strict_sequence,
 )
-from eventflow.operators.sequence import SEQ_BUCKET_WIDTH, TIME_BUCKET_MS, order_bucket, runs, with_positions
+from eventflow.operators.sequence import (
+    SEQ_BUCKET_WIDTH,
+    TIME_BUCKET_MS,
+    neighbour_frame,
+    order_bucket,
+    prefix_scan,
+    runs,
+    with_positions,
+)
 from eventflow.sources.tables import read_table
 
 PAY_TIMEOUT_MS = 900_000
@@ -90,8 +97,9 @@ def login_state_machine(spark: SparkSession, base_dir: str) -> DataFrame:
     anything else resets. So a row alerts when it ends a run of three or more failures."""
     logins = _logins(spark, base_dir).select("user_id", "event_type", "ts", "arrival_seq")
     numbered = with_positions(logins, ["user_id"], ["arrival_seq"], order_bucket("arrival_seq", SEQ_BUCKET_WIDTH))
-    tagged = runs(numbered, ["user_id"], "pos", _is_fail())
-    alerts = tagged.where(F.coalesce(_is_fail(), F.lit(False)) & (F.col("pos") - F.col("run_start") + 1 >= 3))
+    laid, w = neighbour_frame(numbered.withColumn("_fail", F.coalesce(_is_fail(), F.lit(False))), ["user_id"], "pos", before=2)
+    third = F.col("_fail") & F.lag("_fail", 1, False).over(w) & F.lag("_fail", 2, False).over(w)
+    alerts = laid.withColumn("_alert", third).where("_own AND _alert")
     return alerts.select("user_id", "arrival_seq", "ts")
 
 
@@ -199,15 +207,12 @@ WHERE c.event_type = 'create' AND p.event_type = 'pay' AND p.ts - c.ts < 900000
 def order_cancel_unpaid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each ``cancel`` whose nearest earlier ``create`` is not followed by a ``pay`` before it."""
     orders = _orders(spark, base_dir).select("order_id", "event_type", "ts", "arrival_seq")
-    last_create = last_preceding(
+    place = F.struct("ts", "arrival_seq")
+    scanned = prefix_scan(
         orders, ["order_id"], ["ts", "arrival_seq"], order_bucket("ts", TIME_BUCKET_MS),
-        F.col("event_type") == "create", F.struct("ts", "arrival_seq"), "_create",
-    )
-    last_pay = last_preceding(
-        last_create, ["order_id"], ["ts", "arrival_seq"], order_bucket("ts", TIME_BUCKET_MS),
-        F.col("event_type") == "pay", F.struct("ts", "arrival_seq"), "_pay",
+        [(f"_{kind}", "max", F.when(F.col("event_type") == kind, place)) for kind in ("create", "pay")],
     )
-    hits = last_pay.where(
+    hits = scanned.where(
         (F.col("event_type") == "cancel") & F.col("_create").isNotNull()
         & (F.col("_pay").isNull() | (F.col("_pay") < F.col("_create")))
     )

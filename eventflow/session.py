@@ -56,16 +56,3 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str | No
         spark.conf.set("spark.checkpoint.dir", fallback)
         configured = fallback
     return configured
-
-
-def cut_lineage(df):
-    """Materialise ``df`` in the cluster's shared checkpoint folder and continue from it.
-
-    Long chains of scans and joins are then recomputed from reliable storage, not from
-    the start, when executors are lost. Without a configured checkpoint folder the
-    DataFrame is returned unchanged (shuffle files still allow recomputation).
-    """
-    spark = df.sparkSession
-    if not checkpoint_dir(spark):
-        return df
-    return df.checkpoint(eager=True)

@@ -8,9 +8,12 @@ delivered under its ``batch_id`` so a receiver can drop a repeated batch.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
+from functools import partial
+from itertools import count, groupby, islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -53,29 +56,32 @@ def bulk_index(df: DataFrame, id_col: str, client_factory: Callable, batch_size:
     df.foreachPartition(_send)
 
 
-def chunked_delivery(receiver_factory: Callable, chunk_size: int = 10):
-    """A ``foreachBatch`` function that hands each task's rows to a receiver in groups of
-    at most ``chunk_size``; the last smaller group of each batch is delivered too.
-    Each group is tagged with ``(batch_id, partition, chunk number)`` so a receiver
-    can ignore a group it already has when a batch is replayed after a restart."""
+def chunked_delivery(receiver_factory: Callable, chunk_size: int = 10, splits: int = 64):
+    """A ``foreachBatch`` function that hands rows to a receiver in groups of at most ``chunk_size``;
+    smaller last groups are delivered too.
+
+    Rows are dealt to ``splits`` parts and ordered by their content, never by how Spark cut the
+    batch into tasks. A batch that is replayed after a restart, on any number of cores, thus gives
+    the same groups under the same tags ``(batch_id, part, group number)``, and a receiver can
+    ignore those it already has. Keep both numbers as they are while a checkpoint is in use.
+    """
+
+    def _send(batch_id: int, rows: Iterable) -> None:
+        receiver = receiver_factory()
+        try:
+            for part, own in groupby(_rows(rows), key=lambda r: r["_part"]):
+                records = ({k: v for k, v in r.items() if k != "_part"} for r in own)
+                for number in count():
+                    if not (chunk := list(islice(records, chunk_size))):
+                        break
+                    receiver.deliver((batch_id, part, number), chunk)
+        finally:
+            receiver.close()
 
     def _deliver(batch: DataFrame, batch_id: int) -> None:
-        def _send(index, it):
-            receiver = receiver_factory()
-            try:
-                chunk, n = [], 0
-                for r in _rows(it):
-                    chunk.append(r)
-                    if len(chunk) == chunk_size:
-                        receiver.deliver((batch_id, index, n), chunk)
-                        chunk, n = [], n + 1
-                if chunk:
-                    receiver.deliver((batch_id, index, n), chunk)
-            finally:
-                receiver.close()
-            return iter([])
-
-        batch.rdd.mapPartitionsWithIndex(_send).count()
+        dealt = batch.withColumn("_part", F.pmod(F.xxhash64(*batch.columns), F.lit(splits)).cast("int"))
+        ordered = dealt.repartition("_part").sortWithinPartitions("_part", *batch.columns)
+        ordered.foreachPartition(partial(_send, batch_id))
 
     return _deliver
 
@@ -85,11 +91,28 @@ def jdbc_append(df: DataFrame, url: str, table: str, properties: dict[str, str])
     df.write.jdbc(url, table, mode="append", properties=properties)
 
 
+def _execute(spark: SparkSession, url: str, properties: dict[str, str], statements: list[str]) -> None:
+    """Run the statements in one transaction."""
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for k, v in properties.items():
+        props.setProperty(k, v)
+    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        conn.setAutoCommit(False)
+        for statement in statements:
+            conn.createStatement().executeUpdate(statement)
+        conn.commit()
+    finally:
+        conn.close()
+
+
 def jdbc_batch_append(url: str, table: str, properties: dict[str, str]):
-    """``foreachBatch`` form: each micro-batch is written with its ``batch_id`` column,
-    so rows of a replayed batch can be recognised and removed before re-insert."""
+    """``foreachBatch`` form: rows carry their ``batch_id``, and rows that an earlier attempt at the
+    same batch left behind are deleted first. The table must exist and have that column."""
 
     def _write(batch: DataFrame, batch_id: int) -> None:
+        _execute(batch.sparkSession, url, properties, [f"DELETE FROM {table} WHERE batch_id = {int(batch_id)}"])
         jdbc_append(batch.withColumn("batch_id", F.lit(batch_id)), url, table, properties)
 
     return _write
@@ -110,22 +133,30 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str, cols: list[str])
     return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in cols])
 
 
+def upsert_statements(table: str, staging: str, columns: list[str], keys: list[str], quote: Callable[[str], str]) -> list[str]:
+    """SQL that updates the rows of ``table`` whose keys are in ``staging`` and inserts the others.
+
+    Plain ``UPDATE`` and ``INSERT``, as not every database has ``MERGE``; ``quote`` quotes a column name.
+    """
+    same = " AND ".join(f"s.{quote(k)} = {table}.{quote(k)}" for k in keys)
+    sets = ", ".join(f"{quote(c)} = (SELECT s.{quote(c)} FROM {staging} s WHERE {same})" for c in columns if c not in keys)
+    update = f"UPDATE {table} SET {sets} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same})"
+    names, values = ", ".join(map(quote, columns)), ", ".join(f"s.{quote(c)}" for c in columns)
+    insert = f"INSERT INTO {table} ({names}) SELECT {values} FROM {staging} s WHERE NOT EXISTS (SELECT 1 FROM {table} WHERE {same})"
+    return [update, insert] if sets else [insert]
+
+
 def jdbc_upsert(df: DataFrame, url: str, table: str, keys: list[str], properties: dict[str, str]) -> None:
-    """Update rows by key and insert the rest: the rows go to a staging table in parallel,
-    then one ``MERGE`` statement applies them inside the database."""
-    staging = f"{table}_staging"
-    df.write.jdbc(url, staging, mode="overwrite", properties=properties)
-    cols = df.columns
-    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-    sets = ", ".join(f"{c} = s.{c}" for c in cols if c not in keys)
-    merge = (f"MERGE INTO {table} t USING {staging} s ON {on} WHEN MATCHED THEN UPDATE SET {sets} "
-             f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join('s.' + c for c in cols)})")
-    jvm = df.sparkSession.sparkContext._jvm
-    props = jvm.java.util.Properties()
-    for k, v in properties.items():
-        props.setProperty(k, v)
-    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    """Update rows by key and insert the rest. ``df`` has one row per key.
+
+    The rows go to a new staging table in parallel, are applied inside the database in one
+    transaction, and the staging table is dropped.
+    """
+    spark = df.sparkSession
+    staging = f"{table}_{uuid.uuid4().hex[:12]}"
+    dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    df.write.jdbc(url, staging, mode="error", properties=properties)
     try:
-        conn.createStatement().executeUpdate(merge)
+        _execute(spark, url, properties, upsert_statements(table, staging, df.columns, keys, dialect.quoteIdentifier))
     finally:
-        conn.close()
+        _execute(spark, url, properties, [f"DROP TABLE {staging}"])

@@ -121,13 +121,20 @@ def run_route_split(spark: SparkSession, clicks: DataFrame, output_dir: str, che
     return _start(clicks.writeStream.foreachBatch(_batch), checkpoint, available_now)
 
 
-def run_event_file_export(clicks: DataFrame, output_dir: str, checkpoint: str, available_now: bool = True):
+def run_event_file_export(clicks: DataFrame, output_dir: str, checkpoint: str, trigger_interval: str | None = None,
+                          lines_per_file: int = 4_000_000):
     """Event lines as UTF-8 text part files; the file sink's commit log makes a restart
-    neither lose nor repeat lines. Files roll per micro-batch (and ``maxRecordsPerFile``)."""
+    neither lose nor repeat lines.
+
+    Part files are closed at the end of every trigger, so ``trigger_interval`` (say ``5 minutes``)
+    bounds their age and idle time, and after ``lines_per_file`` lines (1 GiB at 268 bytes a line).
+    Without an interval the job stops when the input is read.
+    """
     from eventflow.plans.delivery import event_lines
 
-    writer = event_lines(clicks).select("line").writeStream.format("text").option("path", output_dir)
-    return _start(writer, checkpoint, available_now)
+    lines = event_lines(clicks).select("line").writeStream.format("text").option("path", output_dir)
+    writer = lines.option("maxRecordsPerFile", lines_per_file).option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=trigger_interval) if trigger_interval else writer.trigger(availableNow=True)).start()
 
 
 def run_chunked_delivery(clicks: DataFrame, receiver_factory, checkpoint: str, chunk_size: int = 10,

@@ -73,3 +73,23 @@ def test_range_frame(rows):
     want = rows.select("k", "seq", "ts", F.count(F.lit(1)).over(
         Window.partitionBy("k").orderBy("ts").rangeBetween(-3_000, 0)).alias("c"))
     assert collect(got, ["k", "seq", "ts", "c"]) == collect(want, ["k", "seq", "ts", "c"])
+
+
+def test_sessions_go_on_across_buckets(spark):
+    from eventflow.operators.windows import sessions
+
+    times = {"a": [0, 5, 10, 14, 25, 26, 40], "b": [9, 9, 10], "c": [-3, 2, 100]}
+    rows = spark.createDataFrame([(u, t) for u, ts in times.items() for t in ts], "user string, ts long")
+    expected = {("a", 0, 19, 4), ("a", 25, 31, 2), ("a", 40, 45, 1), ("b", 9, 15, 3), ("c", -3, 7, 2), ("c", 100, 105, 1)}
+    for width in (1, 3, 10, 1000):
+        got = [tuple(r) for r in sessions(rows, ["user"], "ts", 5, bucket_ms=width).collect()]
+        assert len(got) == len(expected) and set(got) == expected
+
+
+def test_weighted_average_in_sql(spark):
+    from eventflow.plans.clicks import register_weighted_aggregate
+
+    name = register_weighted_aggregate(spark)
+    rows = "('a', 9007199254740993, 1), ('a', null, 5), ('b', 10, 1), ('b', 5, -1), ('c', -7, 1), ('c', -8, 1)"
+    got = spark.sql(f"SELECT k, {name}(v, w) FROM VALUES {rows} AS t(k, v, w) GROUP BY k").collect()
+    assert dict(map(tuple, got)) == {"a": 9007199254740993, "b": None, "c": -7}

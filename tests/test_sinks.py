@@ -12,7 +12,7 @@ import pytest
 
 from eventflow.plans import cdc, delivery, text
 from eventflow.sinks import upsert_log
-from eventflow.sinks.delivery import bulk_index, hash_set
+from eventflow.sinks.delivery import bulk_index, chunked_delivery, hash_set, upsert_statements
 from eventflow.sources.tables import read_table
 from eventflow.streaming import jobs
 from tests.compare import canon
@@ -77,3 +77,36 @@ def test_cdc_stream_current_state(spark, root, scratch):
     jobs.run_cdc_current_state(spark, f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt", files_per_trigger=1).awaitTermination()
     final = upsert_log.read_current(spark, f"{scratch}/out", ["account_id"], deleted="deleted")
     assert sorted(canon(r) for r in final.collect()) == sorted(canon(r) for r in cdc.cdc_current_state(spark, base).collect())
+
+
+def test_replayed_batch_has_the_same_groups(spark, scratch):
+    rows = [(k % 70, None if k % 9 == 0 else f"u{k % 5}") for k in range(140)]  # every row twice or more
+    batch = spark.createDataFrame(rows, "id long, user string")
+
+    def groups(folder, tasks):
+        os.makedirs(folder)
+
+        class Receiver:  # keeps each group in a file named by its tag
+            def deliver(self, tag, chunk):
+                with open(os.path.join(folder, "-".join(map(str, tag))), "x") as fh:
+                    json.dump(chunk, fh)
+
+            def close(self):
+                pass
+
+        chunked_delivery(Receiver, 10, splits=3)(batch.repartition(tasks), 7)
+        return {os.path.basename(p): json.load(open(p)) for p in glob.glob(f"{folder}/*")}
+
+    first, again = groups(f"{scratch}/a", 1), groups(f"{scratch}/b", 5)
+    assert first == again
+    assert max(map(len, first.values())) == 10
+    assert sorted((r["id"], str(r["user"])) for g in first.values() for r in g) == sorted((i, str(u)) for i, u in rows)
+
+
+def test_upsert_statements_quote_columns():
+    update, insert = upsert_statements("latest", "stage", ["user", "url"], ["user"], lambda c: f"`{c}`")
+    assert update == ("UPDATE latest SET `url` = (SELECT s.`url` FROM stage s WHERE s.`user` = latest.`user`) "
+                      "WHERE EXISTS (SELECT 1 FROM stage s WHERE s.`user` = latest.`user`)")
+    assert insert == ("INSERT INTO latest (`user`, `url`) SELECT s.`user`, s.`url` FROM stage s "
+                      "WHERE NOT EXISTS (SELECT 1 FROM latest WHERE s.`user` = latest.`user`)")
+    assert len(upsert_statements("seen", "stage", ["user"], ["user"], str)) == 1

@@ -106,14 +106,17 @@ def test_file_export_and_routes(spark, root, scratch):
     base = os.path.join(root, "sf0.001")
     clicks = read_table(spark, base, "click_events")
     files = _split_into_files(clicks, "arrival_seq", f"{scratch}/all")
-    os.makedirs(f"{scratch}/src")
-    for f in files:
-        shutil.copy(f, f"{scratch}/src")
-    stream = spark.readStream.schema(clicks.schema).option("maxFilesPerTrigger", 2).parquet(f"{scratch}/src")
-    jobs.run_event_file_export(stream, f"{scratch}/text", f"{scratch}/ckpt1").awaitTermination()
+
+    def stream(source):
+        return spark.readStream.schema(clicks.schema).option("maxFilesPerTrigger", 1).parquet(source)
+
+    _replay_in_two_runs(files, f"{scratch}/src1", lambda: jobs.run_event_file_export(
+        stream(f"{scratch}/src1"), f"{scratch}/text", f"{scratch}/ckpt1", lines_per_file=1000))
     lines = spark.read.text(f"{scratch}/text")
     assert _bag(lines) == _bag(click_file_export(spark, base).select(F.col("line").alias("value")))
-    jobs.run_route_split(spark, stream, f"{scratch}/routes", f"{scratch}/ckpt2").awaitTermination()
+    assert all(sum(1 for _ in open(p, "rb")) <= 1000 for p in glob.glob(f"{scratch}/text/*.txt"))
+    _replay_in_two_runs(files, f"{scratch}/src2", lambda: jobs.run_route_split(
+        spark, stream(f"{scratch}/src2"), f"{scratch}/routes", f"{scratch}/ckpt2"))
     routed = spark.read.parquet(f"{scratch}/routes")
     assert routed.count() == clicks.count()
     assert routed.where("route = 'no_user'").count() == clicks.where("user IS NULL").count()
