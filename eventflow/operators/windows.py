@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -131,16 +133,40 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_ms: int, bucket_ms
     return built.where("NOT _edge").select(*out).unionByName(joined.select(*out))
 
 
+def last_group_rows(table: pa.Table, group: Sequence[str]) -> int:
+    """How many rows at the end of a sorted table belong to its last group."""
+    same = pa.scalar(True)
+    for name in group:
+        column = table[name]
+        last = column[-1]
+        same = pc.and_(same, pc.equal(column, last).fill_null(False) if last.is_valid else column.is_null())
+    return pc.sum(same).as_py()
+
+
 def window_apply(
-    df: DataFrame, keys: Sequence[str], ts: str, size_ms: int, fn, schema: str, arrow: bool = False
+    df: DataFrame, keys: Sequence[str], ts: str, size_ms: int, fn: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Run ``fn(pandas.DataFrame) -> pandas.DataFrame`` (or, with ``arrow``,
-    ``fn(pyarrow.Table) -> pyarrow.Table``, which skips the pandas conversion) over the
-    rows of each key and tumbling window. The frame passed in holds the group's rows plus ``window_start``
-    and ``window_end``. Groups are bounded by the window length, not by the table."""
-    staged = df.withColumn("window_start", window_start(ts, size_ms)).withColumn(
-        "window_end", window_start(ts, size_ms) + size_ms
-    )
-    if arrow:
-        return staged.groupBy(*keys, "window_start").applyInArrow(fn, schema)
-    return staged.groupBy(*keys, "window_start").applyInPandas(fn, schema)
+    """Run ``fn`` over the rows of each key and tumbling window, many groups in one call.
+
+    ``fn`` gets an Arrow table of whole groups, in order of ``keys`` and ``window_start``, with the
+    window's bounds in ``window_start`` and ``window_end``; it never gets a part of a group. A task
+    holds one batch and one group at a time, and groups are bounded by the window's length.
+    """
+    group = [*keys, "window_start"]
+    start = window_start(ts, size_ms)
+    staged = df.withColumn("window_start", start).withColumn("window_end", start + size_ms)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            table = pa.Table.from_batches([*held, batch])
+            whole = len(table) - last_group_rows(table, group)
+            if whole:
+                yield from fn(table.slice(0, whole)).to_batches()
+            held = table.slice(whole).to_batches()
+        if held:
+            yield from fn(pa.Table.from_batches(held)).to_batches()
+
+    return staged.repartition(*group).sortWithinPartitions(*group).mapInArrow(run, schema)

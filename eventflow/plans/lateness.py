@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.time import window_start
 from eventflow.operators.sequence import SEQ_BUCKET_WIDTH, order_bucket, prefix_scan
-from eventflow.operators.windows import distinct_per_group
 from eventflow.sources.tables import read_table
 
 
@@ -78,13 +77,9 @@ SELECT click_id, "user", url, ts, arrival_seq, window_end, watermark_ms FROM c W
 def late_window_uv(spark, base_dir: str) -> DataFrame:
     clicks = read_table(spark, base_dir, "click_events").select("user", "ts", "arrival_seq")
     classified = classify_lateness(clicks, 10_000, 2_000, 60_000).where(F.col("lateness") != "too_late")
-    late = classified.groupBy("window_start").agg(
-        F.count(F.when(F.col("lateness") == "late", F.lit(1))).alias("late_rows")
-    )
-    uv = distinct_per_group(classified, ["window_start"], "user")
-    return late.join(uv, "window_start", "left").select(
-        "window_start", (F.col("window_start") + 10_000).alias("window_end"),
-        F.coalesce(F.col("uv"), F.lit(0)).cast("long").alias("uv"), "late_rows",
+    per_user = classified.groupBy("window_start", "user").agg(F.count_if(F.col("lateness") == "late").alias("_late"))
+    return per_user.groupBy("window_start").agg(F.count("user").alias("uv"), F.sum("_late").alias("late_rows")).select(
+        "window_start", (F.col("window_start") + 10_000).alias("window_end"), "uv", "late_rows"
     )
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,9 +89,11 @@ FROM click_events WHERE url IS NOT NULL GROUP BY 1, 2, 3
 
 
 def user_hop_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views per user and hour, every 5 minutes; counted per 5 minutes before they are copied into hours."""
     views = _clicks(spark, base_dir).where(F.col("user").isNotNull()).select("user", "ts")
+    steps = tumble(views, "ts", 300_000, "step").groupBy("user", "step").agg(F.count(F.lit(1)).alias("_n"))
     return (
-        hop(views, "ts", HOUR_MS, 300_000).groupBy("user", "window_start").agg(F.count(F.lit(1)).alias("cnt"))
+        hop(steps, "step", HOUR_MS, 300_000).groupBy("user", "window_start").agg(F.sum("_n").alias("cnt"))
         .select("user", "window_start", (F.col("window_start") + HOUR_MS).alias("window_end"), "cnt")
     )
 
@@ -293,52 +299,31 @@ WINDOW_SUMMARY_SCHEMA = (
 )
 
 
-def summarize_window(rows):
+def summarize_windows(rows: pa.Table) -> pa.Table:
     """Example window function: views, distinct URLs, first and last URL by arrival and
-    the time span of one user's views in one window."""
-    import pandas as pd
-
-    rows = rows.sort_values("arrival_seq", kind="stable")
-    return pd.DataFrame({
-        "user": [rows["user"].iloc[0]],
-        "window_start": [int(rows["window_start"].iloc[0])],
-        "window_end": [int(rows["window_end"].iloc[0])],
-        "n_views": [len(rows)],
-        "n_urls": [int(rows["url"].dropna().nunique())],
-        "first_url": [rows["url"].iloc[0]],
-        "last_url": [rows["url"].iloc[-1]],
-        "span_ms": [int(rows["ts"].max() - rows["ts"].min())],
-    })
-
-
-def summarize_window_arrow(rows):
-    """``summarize_window`` on an Arrow table (no pandas conversion per group)."""
-    import pyarrow as pa
-    import pyarrow.compute as pc
-
-    rows = rows.take(pc.sort_indices(rows, [("arrival_seq", "ascending")]))
-    urls = rows.column("url")
-    ts = rows.column("ts")
+    the time span of each user's views in each window."""
+    with_nulls = pc.ScalarAggregateOptions(skip_nulls=False)
+    groups = rows.sort_by("arrival_seq").group_by(["user", "window_start", "window_end"], use_threads=False)
+    found = groups.aggregate([
+        ("ts", "count"), ("url", "count_distinct"), ("url", "first", with_nulls), ("url", "last", with_nulls),
+        ("ts", "max"), ("ts", "min"),
+    ])
     return pa.table({
-        "user": [rows.column("user")[0].as_py()],
-        "window_start": [rows.column("window_start")[0].as_py()],
-        "window_end": [rows.column("window_end")[0].as_py()],
-        "n_views": pa.array([rows.num_rows], pa.int64()),
-        "n_urls": pa.array([pc.count_distinct(urls, mode="only_valid").as_py()], pa.int64()),
-        "first_url": pa.array([urls[0].as_py()], pa.string()),
-        "last_url": pa.array([urls[-1].as_py()], pa.string()),
-        "span_ms": pa.array([pc.max(ts).as_py() - pc.min(ts).as_py()], pa.int64()),
+        "user": found["user"], "window_start": found["window_start"], "window_end": found["window_end"],
+        "n_views": found["ts_count"], "n_urls": found["url_count_distinct"],
+        "first_url": found["url_first"], "last_url": found["url_last"],
+        "span_ms": pc.subtract(found["ts_max"], found["ts_min"]),
     })
 
 
 def window_apply(
-    spark: SparkSession, base_dir: str, fn=summarize_window_arrow, schema: str = WINDOW_SUMMARY_SCHEMA, arrow: bool = True
+    spark: SparkSession, base_dir: str, fn: Callable[[pa.Table], pa.Table] = summarize_windows, schema: str = WINDOW_SUMMARY_SCHEMA
 ) -> DataFrame:
     """A caller's function over each user's views in each 10 s window (default: a summary)."""
     from eventflow.operators.windows import window_apply as apply_per_window
 
     views = _clicks(spark, base_dir).where(F.col("user").isNotNull()).select("user", "url", "ts", "arrival_seq")
-    return apply_per_window(views, ["user"], "ts", 10_000, fn, schema, arrow=arrow)
+    return apply_per_window(views, ["user"], "ts", 10_000, fn, schema)
 
 
 WINDOW_APPLY_SQL = """

@@ -11,8 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.functions.strings import java_string_hash
-from eventflow.operators.windows import hop
-from eventflow.plans import clicks, joins, patterns, payments, running, sensors, windows
+from eventflow.plans import clicks, joins, lateness, patterns, payments, rules, running, sensors, windows
 
 
 @pytest.fixture()
@@ -28,11 +27,13 @@ def tables(spark):
 
 
 CLICK_SCHEMA = "click_id long, user string, url string, ts long, arrival_seq long, ingest_time timestamp"
-CLICK_CSV = [("aaa", "/home", 1000), ("bbb", "/data", 2000), ("ccc", "/pic?id=100", 3000), ("ccc", "/pic", 5000),
-             ("ccc", "/pic?id=10", 9000), ("ccc", "/pic", 13000), ("ccc", "/pic", 15000)]
+LOGIN_SCHEMA = "user_id string, ip string, event_type string, ts long, arrival_seq long"
+ORDER_SCHEMA = "user_id string, order_id string, event_type string, ts long, arrival_seq long"
+ACTION_SCHEMA = "user_id string, action string, ts long, arrival_seq long"
 
 
 def _clicks(rows):
+    """Click rows from (user, url, ts), in order of arrival."""
     t0 = dt.datetime(2025, 6, 1)
     return [(i, u, url, ts, i, t0 + dt.timedelta(seconds=i)) for i, (u, url, ts) in enumerate(rows)]
 
@@ -41,33 +42,48 @@ def rows_of(df, *cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-def test_click_table_jobs(spark, tables):
-    base = tables("click_events", _clicks(CLICK_CSV), CLICK_SCHEMA)
-    assert rows_of(clicks.group_count(spark, base), "user", "cnt") == [("aaa", 1), ("bbb", 1), ("ccc", 5)]
-    changes = rows_of(running.click_changelog(spark, base), "user", "op", "cnt")
-    assert len(changes) == 11 and ("ccc", "-U", 1) in changes and ("ccc", "+U", 2) in changes
+def test_views_at_window_edges(spark, tables):
+    views = [("dora", "/a?x?y", 9_999), ("dora", "/b", 10_000), ("emil", "/b", 10_000), (None, "/b", 12_000),
+             ("dora", None, 14_999), ("Dora", "/B", 19_999)]
+    base = tables("click_events", _clicks(views), CLICK_SCHEMA)
     assert rows_of(windows.user_tumble_counts(spark, base), "window_end", "user", "cnt") == [
-        (10000, "aaa", 1), (10000, "bbb", 1), (10000, "ccc", 3), (20000, "ccc", 2)]
-    avg = rows_of(running.over_rows_avg(spark, base).where("user = 'ccc'"), "ts", "avg_ts")
-    assert [a for _, a in avg] == [3000, 4000, 5666, 7500, 10500]
-    assert rows_of(clicks.weighted_avg_ts(spark, base), "user", "w_avg_ts") == [("aaa", 1000), ("bbb", 2000), ("ccc", 9000)]
-    assert rows_of(windows.window_top2_counts(spark, base), "window_end", "cnt", "rnk") == [
-        (10000, 1, 2), (10000, 3, 1), (20000, 2, 1)]
-    split = rows_of(clicks.url_split_udtf(spark, base), "arrival_seq", "word", "word_len")
-    assert len(split) == 9 and (2, "/pic", 4) in split and (2, "id=100", 6) in split
+        (10_000, "dora", 1), (20_000, "Dora", 1), (20_000, "dora", 2), (20_000, "emil", 1)]
+    assert rows_of(windows.window_top2_counts(spark, base), "window_end", "rnk", "cnt") == [
+        (10_000, 1, 1), (20_000, 1, 2), (20_000, 2, 1)]
+    assert rows_of(windows.sliding_url_topn(spark, base), "window_start", "rnk", "url", "cnt") == [
+        (0, 1, "/a?x?y", 1), (5_000, 1, "/b", 3), (5_000, 2, "/a?x?y", 1),
+        (10_000, 1, "/b", 3), (10_000, 2, "/B", 1), (15_000, 1, "/B", 1)]
+    assert rows_of(running.click_changelog(spark, base).where("user = 'dora'"), "change_no", "op", "cnt") == [
+        (1, "+I", 1), (2, "+U", 2), (2, "-U", 1), (3, "+U", 3), (3, "-U", 2)]
+    pieces = clicks.url_split_udtf(spark, base).where("arrival_seq = 0")
+    assert rows_of(pieces, "word", "word_len") == [("/a", 2), ("x", 1), ("y", 1)]
+
+
+def test_running_values(spark, tables):
+    base = tables("click_events", _clicks([("a", "/", 1), ("b", "/", 2), ("b", "/", 3), (None, "/", 3), ("a", "/", 4), ("c", "/", 5)]), CLICK_SCHEMA)
+    assert rows_of(running.running_leader(spark, base), "row_no", "arrival_seq", "leader", "leader_cnt") == [
+        (1, 0, "a", 1), (2, 1, "b", 1), (3, 2, "b", 2), (4, 4, "a", 2), (5, 5, "a", 2)]
+
+
+def test_moving_frames(spark, tables):
+    hour = 3_600_000
+    base = tables("click_events", _clicks([("x", "/", t) for t in (16, 8, 4, 2, 1)] + [("y", "/", t) for t in (0, hour, hour + 1, hour + 1)]), CLICK_SCHEMA)
+    assert rows_of(running.over_rows_avg(spark, base).where("user = 'x'"), "ts", "avg_ts") == [(1, 1), (2, 1), (4, 2), (8, 3), (16, 7)]
+    assert rows_of(running.over_range_hour(spark, base).where("user = 'y'"), "ts", "cnt_1h") == [
+        (0, 1), (hour, 2), (hour + 1, 3), (hour + 1, 3)]
 
 
-def test_hop_windows_on_click_table(spark):
-    df = spark.createDataFrame([(u, ts) for u, _, ts in CLICK_CSV], "user string, ts long")
-    counts = hop(df, "ts", 10_000, 5_000).where("user = 'ccc'").groupBy("window_start").count()
-    assert [c for _, c in rows_of(counts, "window_start", "count")] == [1, 3, 3, 2, 1]
+def test_late_rows_count_until_their_window_is_dropped(spark, tables):
+    views = [("ann", "/", 5_000), ("bo", "/", 12_500), ("cy", "/", 9_000), ("dee", "/", 80_000), ("eve", "/", 3_000)]
+    base = tables("click_events", _clicks(views), CLICK_SCHEMA)
+    assert rows_of(lateness.late_window_uv(spark, base), "window_start", "uv", "late_rows") == [(0, 2, 1), (10_000, 1, 0), (80_000, 1, 0)]
+    assert rows_of(lateness.late_side_output(spark, base), "user", "watermark_ms") == [("eve", 78_000)]
 
 
 def test_string_hash_and_utf16(spark):
-    df = spark.createDataFrame([("aaa",), ("bbb",), ("ccc",), ("",), ("a😀é",)], "s string")
+    df = spark.createDataFrame([("Ab",), ("polygenelubricants",), ("",), ("a😀é",)], "s string")
     got = dict(rows_of(df.select("s", java_string_hash("s").alias("h")), "s", "h"))
-    # Values of the JVM String.hashCode for these strings.
-    assert got["aaa"] == 96321 and got["bbb"] == 97314 and got["ccc"] == 98307 and got[""] == 0
+    assert got["Ab"] == 65 * 31 + 98 and got["polygenelubricants"] == -(1 << 31) and got[""] == 0
     expected = 0
     for unit in (97, 0xD83D, 0xDE00, 0xE9):
         expected = (expected * 31 + unit) % (1 << 32)
@@ -75,54 +91,58 @@ def test_string_hash_and_utf16(spark):
     assert got["a😀é"] == expected
 
 
-LOGIN_SCHEMA = "user_id string, ip string, event_type string, ts long, arrival_seq long"
+def test_failures_in_a_row_by_event_time(spark, tables):
+    kim = [("FAIL", 40), ("fail", 30), ("fail", 10), ("fail", 10), ("fail", 60), ("fail", 20), ("fail", 50)]
+    base = tables("login_events", [("kim", "::1", e, ts, i) for i, (e, ts) in enumerate(kim)], LOGIN_SCHEMA)
+    assert rows_of(patterns.login_fail_detect(spark, base), "first_ts", "second_ts", "third_ts") == [(10, 10, 20), (10, 20, 30)]
+    assert rows_of(patterns.login_fail_repeat(spark, base), "user_id", "fail_ts") == [("kim", [10, 10, 20]), ("kim", [10, 20, 30])]
 
 
-def test_login_failures(spark, tables):
-    events = [("user_1", "fail", 2000), ("user_1", "fail", 3000), ("user_2", "fail", 4000), ("user_1", "fail", 5000),
-              ("user_2", "fail", 7000), ("user_2", "fail", 8000), ("user_2", "success", 6000)]
-    base = tables("login_events", [(u, "10.0.0.1", e, ts, i) for i, (u, e, ts) in enumerate(events)], LOGIN_SCHEMA)
-    assert rows_of(patterns.login_fail_detect(spark, base), "user_id", "first_ts", "second_ts", "third_ts") == [
-        ("user_1", 2000, 3000, 5000)]
-    assert rows_of(patterns.login_fail_repeat(spark, base), "user_id") == [("user_1",)]
+def test_failures_in_a_row_by_arrival(spark, tables):
+    kinds = ["fail", "fail", None, "fail", "fail", "fail", "fail", "success", "fail"]
+    rows = [(u, "::1", e, 100 - i, 2 * i + (u == "lu")) for u in ("kim", "lu") for i, e in enumerate(kinds)]
+    base = tables("login_events", rows, LOGIN_SCHEMA)
+    assert rows_of(patterns.login_state_machine(spark, base), "user_id", "arrival_seq", "ts") == [
+        ("kim", 10, 95), ("kim", 12, 94), ("lu", 11, 95), ("lu", 13, 94)]
 
 
-def test_login_state_machine(spark, tables):
-    events = [("user_1", "fail", 2000), ("user_1", "fail", 3000), ("user_2", "fail", 4000), ("user_1", "fail", 5000),
-              ("user_2", "success", 6000), ("user_2", "fail", 7000), ("user_2", "fail", 8000),
-              ("user_2", "success", 6000)]
-    base = tables("login_events", [(u, "10.0.0.1", e, ts, i) for i, (u, e, ts) in enumerate(events)], LOGIN_SCHEMA)
-    assert rows_of(patterns.login_state_machine(spark, base), "user_id", "ts") == [("user_1", 5000)]
+def test_payment_a_quarter_of_an_hour_later_is_too_late(spark, tables):
+    events = [("exact", "create", 0), ("exact", "pay", 900_000), ("twice", "create", 0), ("twice", "create", 5),
+              ("twice", "refund", 7), ("twice", "pay", 900_004), ("never", "create", 10)]
+    base = tables("order_events", [("u", o, e, ts, i) for i, (o, e, ts) in enumerate(events)], ORDER_SCHEMA)
+    assert rows_of(patterns.order_pay_match(spark, base), "order_id", "create_ts", "pay_ts") == [("twice", 5, 900_004)]
+    assert rows_of(patterns.order_timeout(spark, base), "order_id", "deadline") == [("exact", 900_000), ("never", 900_010), ("twice", 900_000)]
 
 
-def test_order_timeout(spark, tables):
-    events = [("order_1", "create", 1000), ("order_2", "create", 2000), ("order_1", "modify", 10000),
-              ("order_1", "pay", 60000), ("order_3", "create", 600000), ("order_3", "pay", 1200000)]
-    base = tables("order_events", [("u", o, e, ts, i) for i, (o, e, ts) in enumerate(events)],
-                  "user_id string, order_id string, event_type string, ts long, arrival_seq long")
-    assert rows_of(patterns.order_pay_match(spark, base), "order_id") == [("order_1",), ("order_3",)]
-    assert rows_of(patterns.order_timeout(spark, base), "order_id", "deadline") == [("order_2", 902000)]
+def test_cancelled_without_payment(spark, tables):
+    steps = {"plain": ["create", "cancel"], "paid": ["create", "pay", "cancel"], "unknown": ["pay", "cancel"],
+             "again": ["create", "pay", "create", "cancel"], "both": ["create", "cancel", "cancel"]}
+    events = [("u", o, e, ts, ts) for o, kinds in steps.items() for ts, e in enumerate(kinds)]
+    base = tables("order_events", events, ORDER_SCHEMA)
+    assert rows_of(patterns.order_cancel_unpaid(spark, base), "order_id", "create_ts", "cancel_ts") == [
+        ("again", 2, 3), ("both", 0, 1), ("both", 0, 2), ("plain", 0, 1)]
 
 
-def test_reconcile(spark, tables):
-    tables("app_payments", [("o-1", "app", 1000), ("o-2", "app", 2000), ("o-3", "app", 3500)],
-           "order_id string, source string, ts long")
-    base = tables("provider_payments", [("o-1", "card", "success", 3000), ("o-3", "card", "success", 4000)],
+def test_payments_match_within_five_seconds(spark, tables):
+    tables("app_payments", [("A", "app", 0), ("B", "app", 0), ("C", "app", 9_000), ("C", "app", 100)], "order_id string, source string, ts long")
+    base = tables("provider_payments", [("A", "bank", "refused", 5_000), ("B", "bank", "ok", 5_001), ("C", "bank", "ok", 5_200), ("D", "bank", "ok", 7)],
                   "order_id string, source string, status string, ts long")
     assert rows_of(payments.payment_reconcile(spark, base), "order_id", "status") == [
-        ("o-1", "matched"), ("o-2", "missing_right"), ("o-3", "matched")]
+        ("A", "matched"), ("B", "missing_left"), ("B", "missing_right"), ("C", "missing_left"), ("C", "missing_right"), ("D", "missing_left")]
 
 
-def test_interval_join_bounds(spark, tables):
-    left = [("aaa", 3000), ("ddd", 4000), ("ddd", 4500), ("aaa", 5500)]
-    right = [("aaa", 2000), ("ddd", 20000), ("ddd", 10000), ("aaa", 1000), ("aaa", 5500)]
-    t0 = dt.datetime(2025, 6, 1)
-    tables("click_events", [(i, u, "/x", ts, i, t0) for i, (u, ts) in enumerate(left)], CLICK_SCHEMA)
-    base = tables("user_actions", [(u, "a", ts, i) for i, (u, ts) in enumerate(right)],
-                  "user_id string, action string, ts long, arrival_seq long")
-    pairs = rows_of(joins.click_action_interval_join(spark, base), "user", "click_ts", "action_ts")
-    assert len(pairs) == 8
-    assert [p for p in pairs if p[0] == "ddd"] == [("ddd", 4000, 10000), ("ddd", 4500, 10000)]
+def test_actions_around_a_view(spark, tables):
+    tables("click_events", _clicks([("ann", "/", 20_000), (None, "/", 20_000)]), CLICK_SCHEMA)
+    actions = [("ann", 14_999), ("ann", 15_000), ("ann", 30_000), ("ann", 30_001), ("Ann", 20_000), (None, 20_000)]
+    base = tables("user_actions", [(u, "buy", ts, i) for i, (u, ts) in enumerate(actions)], ACTION_SCHEMA)
+    assert rows_of(joins.click_action_interval_join(spark, base), "user", "action_ts") == [("ann", 15_000), ("ann", 30_000)]
+
+
+def test_newest_rule_replaces_older_ones(spark, tables):
+    tables("action_rules", [(1, "login", "buy", 0), (2, "login", "leave", 20)], "rule_id long, action1 string, action2 string, valid_from long")
+    actions = [("p", "login", 1), ("q", "login", 2), ("p", "buy", 19), ("q", "buy", 20), ("q", "login", 21), ("q", "leave", 22)]
+    base = tables("user_actions", [(u, a, ts, i) for i, (u, a, ts) in enumerate(actions)], ACTION_SCHEMA)
+    assert rows_of(rules.behavior_rule_match(spark, base), "user_id", "ts", "rule_id") == [("p", 19, 1), ("q", 22, 2)]
 
 
 def test_sensor_points(spark, tables):
@@ -140,10 +160,14 @@ def test_sensor_points(spark, tables):
     assert len(rows_of(sensors.sensor_concat_ingest(spark, base), "msg_id")) == 3 + 6
 
 
-def test_window_apply_pandas_and_arrow_agree(spark, tables):
-    base = tables("click_events", _clicks(CLICK_CSV + [("ccc", None, 15500)]), CLICK_SCHEMA)
-    arrow = windows.window_apply(spark, base)
-    pandas = windows.window_apply(spark, base, fn=windows.summarize_window, arrow=False)
-    cols = arrow.columns
-    assert rows_of(arrow, *cols) == rows_of(pandas, *cols)
-    assert ("ccc", 10000, 20000, 3, 1, "/pic", None, 2500) in rows_of(arrow, *cols)
+def test_window_apply_gets_whole_groups(spark, tables):
+    base = tables("click_events", _clicks([(u, f"/{k % 3}" if k else None, 10_000 * (k % 2) + k) for u in ("ann", "bo") for k in range(7)]), CLICK_SCHEMA)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        for rows in ("1", "3", "10000"):
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+            got = rows_of(windows.window_apply(spark, base), "user", "window_start", "n_views", "n_urls", "first_url", "last_url", "span_ms")
+            assert sorted(got) == sorted(r for u in ("ann", "bo") for r in (
+                (u, 0, 4, 3, None, "/0", 6), (u, 10_000, 3, 3, "/1", "/2", 4)))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
