@@ -2,12 +2,12 @@
 
 One pass over the texts stores each document's word hashes in shared files and its place there;
 everything after works on places and small numbers. Documents with equal sets become one. Each
-set's rarest shingles go into index lists. A list is cut into blocks by position: a set can only
-be the smaller one of a pair while the shingle lies in its first ninth, so the other blocks are
-skipped for it. The lists are used in turns. At first sets are only compared with the one set
-in each list that has the fewest shingles of its own, which joins most groups of similar sets. From then on the answers of a set hold
-for its whole group: only pairs from different groups are left to compare, and the last turn
-compares all of these.
+set's rarest shingles go into index lists, which are used in two turns. At first sets are only
+compared with the one set in each list that has the fewest shingles of its own, which joins most
+groups of similar sets. From then on the answers of a set hold for its whole group: the second turn
+compares all pairs from different groups, and no others. Long lists are cut into blocks for it, so
+that no task holds a whole list. A set can only be the smaller one of a pair while the shingle lies
+in its first ninth, so it is skipped as such in other lists.
 """
 
 from __future__ import annotations
@@ -32,7 +32,9 @@ PERCENT = 80
 CELLS = 1 << 20
 SLICES = 64
 LIST_ROWS = 1 << 18
-HUBS = 1
+#: Shingles of this level or above may be in so many sets that no single task takes their list.
+LONG_LEVEL = 28
+CELL_ROWS = 4096
 FACTORS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -126,8 +128,13 @@ def shingle_levels(sets: DataFrame, folder: str, size: int) -> np.ndarray:
 
 
 def index_lists(sets: DataFrame, folder: str, size: int, percent: int) -> DataFrame:
-    """(shingle, place, n, position) of the rarest shingles of each set, where two sets or more have the shingle."""
-    levels = sets.sparkSession.sparkContext.broadcast(shingle_levels(sets, folder, size))
+    """(shingle, place, n, position) of the rarest shingles of each set.
+
+    Shingles that only one set has are left out, save a few that are hashed like very common ones.
+    """
+    levels = shingle_levels(sets, folder, size)
+    common = max(LONG_LEVEL, int(levels.mean()) + 8)
+    levels = sets.sparkSession.sparkContext.broadcast(levels)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,69 +156,109 @@ def index_lists(sets: DataFrame, folder: str, size: int, percent: int) -> DataFr
             value = table["shingle"].to_numpy()
             order = np.argsort(value, kind="stable")
             same = value[order][1:] == value[order][:-1]
-            own = order[np.append(False, same) | np.append(same, False)]
+            own = order[np.append(False, same) | np.append(same, False) | (value[order].view(np.uint64) >> np.uint64(58) >= common)]
             yield from table.take(pa.array(own)).combine_chunks().to_batches(max_chunksize=1 << 16)
 
     lists = max(1, -(-(sets.agg(F.sum("n")).first()[0] or 0) * (100 - percent) // 100 // LIST_ROWS))
-    return written(sets.select("place").mapInArrow(index, kind).repartition(lists, "shingle").mapInArrow(shared, kind), "shingle-lists")
+    # The rows of a very common shingle go to all tasks.
+    apart = F.when(F.shiftrightunsigned("shingle", 58) >= common, F.col("place")).otherwise(0)
+    return written(sets.select("place").mapInArrow(index, kind).repartition(lists, "shingle", apart).mapInArrow(shared, kind), "shingle-lists")
 
 
-def list_pairs(lists: DataFrame, percent: int, hubs: int | None = None) -> DataFrame:
-    """Pairs (a, b) of places from different groups that share a list and may be similar by size and position.
+def hub_pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of places: each set with the one in each of its lists that has the shingle earliest.
 
-    With ``hubs``, sets are only paired with that many of each list: those that have the shingle
-    earliest, which are the sets with the fewest shingles of their own. Without it, all pairs.
+    That is the set with the fewest shingles of its own. Only pairs that may be similar by size and position.
     """
-    def fitting(n, position, group, left, right):
-        small, large = np.minimum(n[left], n[right]), np.maximum(n[left], n[right])
-        enough = -(-percent * (small + large) // (100 + percent))
-        reach = np.minimum(n[left] - position[left], n[right] - position[right]) >= enough
-        return reach & (100 * small >= percent * large) & (group[left] != group[right])
-
-    def hub_pairs(value, place, n, position, group) -> Iterator[np.ndarray]:
-        order = np.lexsort((place, position, value))
-        first = np.searchsorted(value[order], value[order])
-        for k in range(hubs):
-            hub = np.minimum(first + k, len(order) - 1)
-            left, right = order[hub], order
-            own = (value[left] == value[right]) & fitting(n, position, group, left, right)
-            yield np.stack([place[left[own]], place[right[own]]], 1)
-
-    def all_pairs(value, place, n, position, group) -> Iterator[np.ndarray]:
-        order = np.lexsort((place, n, value))
-        value, place, n, position, group = (c[order] for c in (value, place, n, position, group))
-        # The smaller set of a pair has the shingle in its first block; sets are in order of size.
-        block = np.flatnonzero(n - position >= -(-2 * percent * n // (100 + percent)))
-        right = np.arange(len(value))
-        before = np.searchsorted(block, right)
-        step = 1
+    hubs = lists.groupBy("shingle").agg(F.min(F.struct("position", "place", "n")).alias("hub"), F.count(F.lit(1)).alias("rows"))
+    hubs = written(hubs.where("rows > 1").select("shingle", "hub"), "list-hubs")
+    small, large = F.least("n", "hub.n"), F.greatest("n", "hub.n")
+    reach = F.least(F.col("n") - F.col("position"), F.col("hub.n") - F.col("hub.position"))
+    fitting = (reach * (100 + percent) >= percent * (small + large)) & (100 * small >= percent * large)
+    found = lists.join(hubs, "shingle").where(fitting & (F.col("place") != F.col("hub.place")))
+    return found.select(F.least("place", "hub.place").alias("a"), F.greatest("place", "hub.place").alias("b")).distinct()
+
+
+def list_cells(lists: DataFrame, most: int) -> DataFrame:
+    """(cell, side, place, n, position): the lists cut into cells of a few times ``most`` rows.
+
+    Every two sets of a list that are in different groups meet in a cell, on different sides. Lists
+    within one group are left out. A short list is one cell, with its groups as sides. A long list
+    is cut into blocks, those of a large group being of that group alone; two blocks make a cell
+    unless both are of the same group.
+    """
+    runs = written(lists.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("run")), "list-groups")
+    small = F.sum(F.when(F.col("run") <= most, F.col("run")).otherwise(0))
+    totals = runs.groupBy("shingle").agg(F.sum("run").alias("total"), small.alias("small"), F.count(F.lit(1)).alias("groups"))
+    totals = written(totals.where("groups > 1").drop("groups"), "mixed-lists")
+    short = lists.join(totals.where(F.col("total") <= most).select("shingle"), "shingle")
+    short = short.select(F.col("shingle").alias("cell"), F.col("group").alias("side"), "place", "n", "position")
+    # Blocks of a large group are named by it, those of small groups by negative numbers.
+    mixed = -1 - F.pmod(F.xxhash64("group"), F.greatest(F.ceil(F.col("small") / most), F.lit(1)))
+    runs = runs.join(totals.where(F.col("total") > most), "shingle").select(
+        "shingle", "group", F.when(F.col("run") > most, F.col("group")).otherwise(mixed).alias("block"), F.ceil(F.col("run") / most).alias("slices"),
+    )
+    runs = written(runs, "list-blocks")
+    blocks = runs.select("shingle", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice")).distinct()
+    one, other = (blocks.select("shingle", F.struct("block", "slice").alias(name)) for name in ("one", "other"))
+    same = F.col("one") == F.col("other")
+    met = one.join(other, "shingle").where((F.col("one.block") < F.col("other.block")) | same & (F.col("one.block") < 0))
+    part = lambda name, side: F.struct(F.col(f"{name}.block").alias("block"), F.col(f"{name}.slice").alias("slice"), F.lit(side).alias("side"))
+    both = F.when(same, F.array(part("one", -1))).otherwise(F.array(part("one", 0), part("other", 1)))
+    cells = written(met.select("shingle", F.xxhash64("shingle", "one", "other").alias("cell"), F.inline(both)), "list-cells")
+    placed = lists.join(runs, ["shingle", "group"]).withColumn("slice", F.pmod(F.xxhash64("place"), F.col("slices")))
+    long = placed.join(cells, ["shingle", "block", "slice"])
+    side = F.when(F.col("side") < 0, F.col("group")).otherwise(F.col("side"))
+    return short.unionByName(long.select("cell", side.alias("side"), "place", "n", "position"))
+
+
+def cell_pairs(cell: np.ndarray, side: np.ndarray, place: np.ndarray, n: np.ndarray, position: np.ndarray, percent: int) -> Iterator[np.ndarray]:
+    """Pairs of places on different sides of a cell that may be similar by size and position."""
+    order = np.lexsort((place, side, cell))
+    cell, side, place, n, position = (c[order] for c in (cell, side, place, n, position))
+    new_cell = np.append(True, cell[1:] != cell[:-1])
+    new_side = new_cell | np.append(True, side[1:] != side[:-1])
+    starts, ends = [], []
+    for new in (new_cell, new_side):
+        bounds, run = np.append(np.flatnonzero(new), len(cell)), np.cumsum(new) - 1
+        starts.append(bounds[run])
+        ends.append(bounds[run + 1])
+    # The smaller set of a pair has the shingle in its first block.
+    early = np.flatnonzero((100 + percent) * (n - position) >= 2 * percent * n)
+    for low, high in ((starts[0], starts[1]), (ends[1], ends[0])):
+        right, at, end = np.arange(len(cell)), np.searchsorted(early, low), np.searchsorted(early, high)
         while len(right):
-            at = before[right] - step
-            right, at = right[at >= 0], at[at >= 0]
-            near = (value[block[at]] == value[right]) & (100 * n[block[at]] >= percent * n[right])
-            right, left = right[near], block[at[near]]
-            own = fitting(n, position, group, left, right)
+            some = at < end
+            right, at, end = right[some], at[some], end[some]
+            left = early[at]
+            reach = np.minimum(n[left] - position[left], n[right] - position[right])
+            own = (n[left] <= n[right]) & (100 * n[left] >= percent * n[right]) & ((100 + percent) * reach >= percent * (n[left] + n[right]))
             yield np.stack([place[left[own]], place[right[own]]], 1)
-            step += 1
+            at = at + 1
+
 
+def group_pairs(lists: DataFrame, percent: int, most: int = CELL_ROWS) -> DataFrame:
+    """All pairs (a, b) of places from different groups that share a list and may be similar by size and position."""
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):
             return
         table = pa.Table.from_batches(batches)
-        columns = [table[c].to_numpy().astype(np.int64) for c in ("shingle", "place", "n", "position", "group")]
-        found = [np.empty((0, 2), np.int64)]
-        for rows in (all_pairs if hubs is None else hub_pairs)(*columns):
+        columns = [table[c].to_numpy().astype(np.int64) for c in ("cell", "side", "place", "n", "position")]
+        found, many = [np.empty((0, 2), np.int64)], 0
+        for rows in cell_pairs(*columns, percent):
             found.append(np.sort(rows, 1))
-            if sum(map(len, found)) > 4 * LIST_ROWS:
+            many += len(rows)
+            if many > 4 * LIST_ROWS:
                 found = [unique_pairs(found)]
                 if len(found[0]) > 2 * LIST_ROWS:
                     yield pa.record_batch([pa.array(found[0][:, 0]), pa.array(found[0][:, 1])], names=["a", "b"])
-                    found = []
-        if found:
-            last = unique_pairs(found)
-            yield pa.record_batch([pa.array(last[:, 0]), pa.array(last[:, 1])], names=["a", "b"])
+                    found = [np.empty((0, 2), np.int64)]
+                many = len(found[0])
+        last = unique_pairs(found)
+        yield pa.record_batch([pa.array(last[:, 0]), pa.array(last[:, 1])], names=["a", "b"])
 
-    return lists.repartition(max(1, -(-lists.count() // LIST_ROWS)), "shingle").mapInArrow(pairs, "a long, b long").distinct()
+    cells = written(list_cells(lists, most), "cell-rows")
+    return cells.repartition(max(1, -(-cells.count() // LIST_ROWS)), "cell").mapInArrow(pairs, "a long, b long").distinct()
 
 
 def unique_pairs(found: list[np.ndarray]) -> np.ndarray:
@@ -256,13 +303,11 @@ def similar_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     some = rows.where("n > 0")
     sets = written(some.groupBy("mark_a", "mark_b", "n").agg(F.min("place").alias("place"), F.min("doc_id").alias("first_id")), "distinct-sets")
     lists = index_lists(sets, folder, size, percent)
-    links, grouped = None, lists.withColumn("group", F.col("place"))
-    for hubs in (HUBS, None):
-        found = similar(list_pairs(grouped, percent, hubs), folder, size, percent)
-        links = found if links is None else links.unionByName(found)
-        roots = connected_components(links).withColumnRenamed("node", "place")
-        if hubs is not None:
-            grouped = lists.join(roots, "place", "left").withColumn("group", F.coalesce("root", "place")).drop("root")
+    links = similar(hub_pairs(lists, percent), folder, size, percent)
+    roots = connected_components(links).withColumnRenamed("node", "place")
+    grouped = written(lists.join(roots, "place", "left").withColumn("group", F.coalesce("root", "place")).drop("root"), "grouped-lists")
+    links = links.unionByName(similar(group_pairs(grouped, percent), folder, size, percent))
+    roots = connected_components(links).withColumnRenamed("node", "place")
     sets = written(sets.join(roots, "place", "left").withColumn("root", F.coalesce("root", "place")), "grouped-sets")
     smallest = sets.groupBy("root").agg(F.min("first_id").alias("component_id"))
     answers = sets.join(smallest, "root").select("mark_a", "mark_b", "n", "component_id")

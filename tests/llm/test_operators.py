@@ -121,6 +121,16 @@ def test_similar_documents(docs, rows, nothing):
     assert similar_sets.similar_documents(nothing).count() == 0
 
 
+def test_sets_of_different_groups_meet_without_pairing_a_group_with_itself(spark):
+    group = lambda k: 0 if k < 3000 else k - k % 3
+    rows = [(1, k, 50, 0, group(k)) for k in range(3040)] + [(2, k, 50, 0, 0) for k in range(3000)] + [(3, k, 50, 0, k) for k in range(5)]
+    lists = spark.createDataFrame(rows, "shingle long, place long, n int, position int, group long")
+    cells = similar_sets.list_cells(lists, 100).collect()
+    assert len(cells) < 3 * len(rows) and max(Counter(r.cell for r in cells).values()) < 400
+    found = {(r.a, r.b) for r in similar_sets.group_pairs(lists, 80, 100).collect()}
+    assert found == {(a, b) for b in range(3040) for a in range(b) if (b >= 3000 or b < 5) and (group(a) != group(b) or b < 5)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(7, 7)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
