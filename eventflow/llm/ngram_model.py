@@ -4,7 +4,8 @@ Each shard holds the words of one part of the vocabulary (first level: hash, cou
 of the lower order) and the words that follow them (second level: fingerprint and probability).
 Pointers into the second level are Elias-Fano coded, probabilities take one byte, and the levels
 are memory-mapped files in the shared folder. A word pair is looked up by a binary search among
-the followers of its first word alone.
+the followers of its first word alone. A frequent word's followers are split over several shards
+by their fingerprints, so a shard's size doesn't depend on how often one word occurs.
 
 The probability of a word after another is (pair count + m * p) / (count of the first + m), with
 ``p`` the word's own smoothed share of all words. The trie stores the two terms of that sum apart,
@@ -78,23 +79,85 @@ def merged_pairs(first: np.ndarray, second: np.ndarray, n: np.ndarray) -> tuple[
     return first[new], second[new], np.add.reduceat(n, np.flatnonzero(new)) if len(n) else n
 
 
-def pair_counts(texts: DataFrame) -> DataFrame:
-    """(first, second, n) for neighbouring tokens; ``second`` is a 32-bit fingerprint. Summed within groups of texts."""
+def word_counts(texts: DataFrame) -> DataFrame:
+    """(word, n) for every distinct token."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tokens, _, _ in token_groups(batch.column(0)):
-                first, second, n = merged_pairs(before(tokens), (tokens >> np.uint64(32)).astype(np.uint32), np.ones(len(tokens), np.int32))
-                columns = [pa.array(first.view(np.int64)), pa.array(second.view(np.int32)), pa.array(n.astype(np.int32))]
-                yield pa.record_batch(columns, names=["first", "second", "n"])
+                word, n = np.unique(tokens, return_counts=True)
+                yield pa.record_batch([pa.array(word.view(np.int64)), pa.array(n.astype(np.int64))], names=["word", "n"])
+
+    return written(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+
+
+def frequent_words(counts: DataFrame, tokens: int, shards: int) -> dict[str, np.ndarray]:
+    """Words with more than a quarter of a shard's tokens, in order: their counts and over how many shards they are split.
+
+    There are at most four for each shard.
+    """
+    most = max(1, tokens // (4 * shards))
+    rows = counts.where(F.col("n") > most).collect() if shards > 1 else []
+    word, n = np.array([r.word for r in rows], np.int64).view(np.uint64), np.array([r.n for r in rows], np.int64)
+    order = np.argsort(word)
+    return {"word": word[order], "count": n[order], "pieces": np.minimum(-(-n[order] // most), shards)}
+
 
-    return texts.mapInArrow(count, "first long, second int, n int")
+def among(words: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are in the ordered ``words``, and where these are."""
+    at = np.searchsorted(words, wanted)
+    known = at < len(words)
+    known[known] = words[at[known]] == wanted[known]
+    return known, at[known]
 
 
-def build_shard(first: np.ndarray, second: np.ndarray, n: np.ndarray, prior: float) -> dict[str, np.ndarray]:
-    """Both levels of one shard from its pair counts."""
+def pair_shards(first: np.ndarray, second: np.ndarray, frequent: dict[str, np.ndarray], shards: int) -> np.ndarray:
+    """The shard of each pair of a word and a follower's fingerprint."""
+    piece = np.zeros(len(first), np.int64)
+    known, at = among(frequent["word"], first)
+    piece[known] = second[known].astype(np.int64) % frequent["pieces"][at]
+    return (first.view(np.int64) % shards + piece) % shards
+
+
+def pair_counts(texts: DataFrame, frequent: dict[str, np.ndarray], shards: int) -> DataFrame:
+    """(shard, first, second, n) for neighbouring tokens, by shard; ``second`` is a 32-bit fingerprint."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tokens, _, _ in token_groups(batch.column(0)):
+                first, second, n = merged_pairs(before(tokens), (tokens >> np.uint64(32)).astype(np.uint32), np.ones(len(tokens), np.int32))
+                shard = pair_shards(first, second, frequent, shards).astype(np.int32)
+                columns = [pa.array(shard), pa.array(first.view(np.int64)), pa.array(second.view(np.int32)), pa.array(n.astype(np.int32))]
+                yield pa.record_batch(columns, names=["shard", "first", "second", "n"])
+
+    dealt = texts.mapInArrow(count, "shard int, first long, second int, n int").repartition(shards, "shard")
+    return dealt.groupBy("shard", "first", "second").agg(F.sum("n").alias("n")).sortWithinPartitions("shard")
+
+
+def shard_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Each shard with its columns, one at a time; rows come in the order of their shards."""
+    current, rows = -1, []
+    for batch in batches:
+        owner, *columns = (c.to_numpy() for c in batch.columns)
+        edges = [0, *(np.flatnonzero(np.diff(owner)) + 1), len(owner)]
+        for start, end in zip(edges, edges[1:], strict=False):
+            if start == end:
+                continue
+            if rows and owner[start] != current:
+                yield current, [np.concatenate(c) for c in zip(*rows, strict=True)]
+                rows = []
+            current = int(owner[start])
+            rows.append([c[start:end] for c in columns])
+    if rows:
+        yield current, [np.concatenate(c) for c in zip(*rows, strict=True)]
+
+
+def build_shard(first: np.ndarray, second: np.ndarray, n: np.ndarray, prior: float, frequent: dict[str, np.ndarray] | None = None) -> dict[str, np.ndarray]:
+    """Both levels of one shard from its pair counts; ``frequent`` words have followers in other shards too."""
     first, second, n = merged_pairs(first, second, n.astype(np.int64))
     start = np.flatnonzero(np.append(True, first[1:] != first[:-1])) if len(first) else np.empty(0, np.int64)
     count = np.add.reduceat(n, start) if len(start) else n
+    if frequent is not None:
+        known, at = among(frequent["word"], first[start])
+        count[known] = frequent["count"][at]
     followers = np.diff(np.append(start, len(first)))
     pointers = elias_fano.encode(np.append(start, len(first)))
     return pointers | {
@@ -103,28 +166,23 @@ def build_shard(first: np.ndarray, second: np.ndarray, n: np.ndarray, prior: flo
     }
 
 
-def build_trie(docs: DataFrame, text: str, prior: float = PRIOR_WORDS) -> dict:
-    """Count the documents' tokens and write the trie; returns its folder, shards, tokens and vocabulary size."""
+def build_trie(docs: DataFrame, text: str, prior: float = PRIOR_WORDS, shard_bytes: int = SHARD_BYTES) -> dict:
+    """Count the documents' tokens and write the trie; returns its folder, shards, frequent words, tokens and vocabulary size."""
     texts = docs.select(whole(F.col(text)).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    shards, folder = max(1, -(-size // SHARD_BYTES)), shared_folder(docs.sparkSession, "ngram-trie")
+    shards, folder = max(1, -(-size // shard_bytes)), shared_folder(docs.sparkSession, "ngram-trie")
+    counts = word_counts(texts)
+    tokens, words = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
+    frequent = frequent_words(counts, tokens or 0, shards)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [[c.to_numpy() for c in b.columns] for b in batches]
-        if not rows:
-            return
-        first, second, n = (np.concatenate(c) for c in zip(*rows, strict=True))
-        del rows
-        owner = first % shards
-        for shard in distinct(owner):
-            own = owner == shard
-            levels = build_shard(first[own].view(np.uint64), second[own].view(np.uint32), n[own], prior)
+        for shard, (first, second, n) in shard_rows(batches):
+            levels = build_shard(first.view(np.uint64), second.view(np.uint32), n, prior, frequent)
             write_arrays(folder, f"{shard}.arrow", levels)
-            yield pa.record_batch([pa.array([int(levels["count"].sum())]), pa.array([len(levels["word"])])], names=["tokens", "words"])
+            yield pa.record_batch([pa.array([shard]), pa.array([len(levels["follower"])])], names=["shard", "pairs"])
 
-    made = pair_counts(texts).repartition(shards, F.pmod("first", F.lit(shards))).mapInArrow(build, "tokens long, words long")
-    totals = written(made, "ngram-shards").agg(F.sum("tokens"), F.sum("words")).first()
-    return {"folder": folder, "shards": shards, "tokens": totals[0] or 0, "words": totals[1] or 0}
+    written(pair_counts(texts, frequent, shards).mapInArrow(build, "shard long, pairs long"), "ngram-shards")
+    return {"folder": folder, "shards": shards, "frequent": frequent, "prior": prior, "tokens": tokens or 0, "words": words}
 
 
 @lru_cache(maxsize=1024)
@@ -142,20 +200,19 @@ def pair_terms(model: dict, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     previous = np.append(np.searchsorted(words, END), word[:-1])
     count, lower = np.zeros(len(words), np.int64), np.ones(len(words))
     share = np.zeros(len(tokens))
-    owner = words.view(np.int64) % model["shards"]
-    by_owner = np.argsort(owner[previous], kind="stable")
-    bounds = np.searchsorted(owner[previous][by_owner], np.arange(model["shards"] + 1))
-    for shard in distinct(owner):
-        level, own = trie_shard(model["folder"], int(shard)), np.flatnonzero(owner == shard)
-        node = np.searchsorted(level["word"], words[own])
-        known = node < len(level["word"])
-        known[known] = level["word"][node[known]] == words[own][known]
-        own, node = own[known], node[known]
+    owner, follower = words.view(np.int64) % model["shards"], (tokens >> np.uint64(32)).astype(np.uint32)
+    pair_owner = pair_shards(words[previous], follower, model["frequent"], model["shards"])
+    by_owner = np.argsort(pair_owner, kind="stable")
+    bounds = np.searchsorted(pair_owner[by_owner], np.arange(model["shards"] + 1))
+    for shard in distinct(np.concatenate([owner, pair_owner])):
+        level, pairs = trie_shard(model["folder"], int(shard)), by_owner[bounds[shard] : bounds[shard + 1]]
+        own = distinct(np.concatenate([np.flatnonzero(owner == shard), previous[pairs]]))
+        known, node = among(level["word"], words[own])
+        own = own[known]
         count[own], lower[own] = level["count"][node], PROBABILITY[level["lower"][node]]
         first, last = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
         first[own], last[own] = elias_fano.read(level, node), elias_fano.read(level, node + 1)
-        pairs = by_owner[bounds[shard] : bounds[shard + 1]]
-        low, high, wanted = first[previous[pairs]], last[previous[pairs]], (tokens[pairs] >> np.uint64(32)).astype(np.uint32)
+        low, high, wanted = first[previous[pairs]], last[previous[pairs]], follower[pairs]
         some = low < high
         pairs, low, high, end, wanted = pairs[some], low[some], high[some], high[some], wanted[some]
         for _ in range(int(np.max(high - low, initial=0)).bit_length()):
@@ -166,10 +223,13 @@ def pair_terms(model: dict, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         hit = low < end
         hit[hit] = level["follower"][low[hit]] == wanted[hit]
         share[pairs[hit]] = PROBABILITY[level["share"][low[hit]]]
+    known, at = among(model["frequent"]["word"], words)  # their own shard may hold none of their followers
+    count[known] = model["frequent"]["count"][at]
+    lower[known] = PROBABILITY[quantised(model["prior"] / (count[known] + model["prior"]))]
     return count[word], share, lower[previous]
 
 
-def language_scores(docs: DataFrame, usable: Column, text: str = "text", prior: float = PRIOR_WORDS) -> DataFrame:
+def language_scores(docs: DataFrame, usable: Column, text: str = "text", prior: float = PRIOR_WORDS, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``docs`` with log10 probabilities of each whole text, learned from the rows that ``usable`` selects.
 
     Adds n_tokens (words and one end), n_known (tokens seen in training), train_tokens, base_score
@@ -177,7 +237,7 @@ def language_scores(docs: DataFrame, usable: Column, text: str = "text", prior:
     columns of these names are replaced. A null text is an end alone. Without training rows all
     tokens are equally unknown. Repeated rows are scored, and counted, one by one.
     """
-    model = build_trie(docs.where(usable), text, prior)
+    model = build_trie(docs.where(usable), text, prior, shard_bytes)
     total = model["tokens"] + 0.5 * (model["words"] + 1)
     names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
 

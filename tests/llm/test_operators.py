@@ -206,6 +206,18 @@ def test_language_scores(docs, rows, nothing):
     assert ngram_model.language_scores(nothing, F.lit(True)).count() == 0
 
 
+def test_frequent_words_are_split_without_changing_scores(spark):
+    rng = random.Random(6)
+    made = [(k, " ".join(f"the w{rng.randrange(3000)}" for _ in range(100))) for k in range(200)]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    one, many = ({r.doc_id: r for r in ngram_model.language_scores(docs, F.lit(True), shard_bytes=b).collect()} for b in (1 << 30, 8000))
+    for k, r in one.items():
+        assert many[k][2:6] == r[2:6] and many[k].score == pytest.approx(r.score)
+    model = ngram_model.build_trie(docs, "text", shard_bytes=8000)
+    pairs = [len(ngram_model.trie_shard(model["folder"], k)["follower"]) for k in range(model["shards"])]
+    assert max(pairs) < 3 * sum(pairs) / len(pairs)
+
+
 def test_codes_give_back_what_they_hold():
     numbers = np.sort(np.random.default_rng(1).integers(0, 10**6, 5000))
     assert (elias_fano.read(elias_fano.encode(numbers), np.arange(5000)) == numbers).all()
