@@ -3,14 +3,13 @@
 The mix has as many words as the documents. Sources share them by weight, but none is repeated
 more than ``max_repeats`` times; what a small source can't take is shared by the others. The words
 are handed out as blocks of equal size: blocks go to sources by highest quotient (Sainte-Lague),
-then a source's blocks go to its shards in the same way. A shard takes its quota of blocks from
+then a source's blocks go to its shards in the same way. Words that a shard can't take without too
+many repeats go to the source's other shards one by one. A shard takes its quota of words from
 its documents in seeded order, starting at a seeded block, so that at most two documents are cut.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -88,13 +87,13 @@ def mix_sources(
     are separate documents. An empty table gives an empty result; the same rows and seed always
     give the same mix.
     """
-    shards = max(1, math.ceil(docs.count() / shard_docs))
-    own = [c for c in docs.columns if c.lower() not in (*PLAN, "_source", "_shard", "_order")]
-    sized = docs.select(
+    shards = docs.groupBy(F.col(source).alias("_of")).agg(F.ceil(F.count(F.lit(1)) / shard_docs).alias("_shards"))
+    own = [c for c in docs.columns if c.lower() not in (*PLAN, "_source", "_shard", "_order", "_of", "_shards")]
+    sized = docs.join(shards, F.col(source).eqNullSafe(F.col("_of"))).select(
         *own,
         F.regexp_count(whole(F.col(text)), F.lit(WORD)).cast("long").alias("size"),
         F.col(source).alias("_source"),
-        F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), F.lit(shards)).alias("_shard"),
+        F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), F.col("_shards")).alias("_shard"),
         F.xxhash64(F.lit(seed + 1), F.col(doc_id)).alias("_order"),
     )
     shard_sizes = sized.groupBy(F.col("_source").alias("source"), F.col("_shard").alias("shard")).agg(F.sum("size").alias("size"))
@@ -104,7 +103,13 @@ def mix_sources(
     by_source = by_source.withColumnRenamed("quota", "_blocks").withColumnRenamed("source", "_s")
     shares = shard_sizes.join(by_source, F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
     quotas = apportion(shares, ["source"], "shard", "size", "_blocks")
-    words = F.least(F.col("quota") * block_words, F.col("size") * max_repeats)
+    within = Window.partitionBy("source")
+    room = F.col("size") * max_repeats - F.col("quota") * block_words
+    quotas = quotas.withColumn("_room", F.greatest(room, F.lit(0))).withColumn("_over", F.sum(F.greatest(-room, F.lit(0))).over(within))
+    filled = F.sum("_room").over(within.orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_room")
+    more = F.least(F.col("_room"), F.greatest(F.col("_over") - filled, F.lit(0)))
+    quotas = quotas.withColumn("_words", F.least(F.col("quota") * block_words, F.col("size") * max_repeats) + more)
+    words = F.col("_words")
     first = F.pmod(F.xxhash64(F.lit(seed + 2), "source", "shard"), F.greatest(F.ceil(F.col("size") / block_words), F.lit(1))) * block_words
     quotas = quotas.select(
         F.col("source").alias("_qs"), F.col("shard").alias("_qn"), "source_size", "target", F.col("size").alias("_all"),

@@ -153,6 +153,13 @@ def test_source_mix(docs, rows, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_source_of_short_texts_reaches_its_target(spark):
+    made = [(k, " ".join(["word"] * 10), "b" if k % 20 == 0 else "a") for k in range(4000)]
+    mix = mixing.mix_sources(spark.createDataFrame(made, "doc_id long, text string, source string"), weights=(1.0, 1.0), shard_docs=2)
+    for r in mix.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"), F.max("taken").alias("most")).collect():
+        assert abs(r.taken - r.target) <= 64 and r.most <= 30
+
+
 def test_token_counts_of_every_prefix(docs, rows, nothing):
     path = token_counts.vocabulary_path()
     library = Tokenizer.from_file(path)
