@@ -88,10 +88,12 @@ def mix_sources(
     give the same mix.
     """
     shards = docs.groupBy(F.col(source).alias("_of")).agg(F.ceil(F.count(F.lit(1)) / shard_docs).alias("_shards"))
-    own = [c for c in docs.columns if c.lower() not in (*PLAN, "_source", "_shard", "_order", "_of", "_shards")]
-    sized = docs.join(shards, F.col(source).eqNullSafe(F.col("_of"))).select(
+    own = [c for c in docs.columns if c.lower() not in (*PLAN, "_source", "_shard", "_order", "_of", "_shards", "_size")]
+    # Words are counted before documents meet their shards, so that texts only move where the result holds them.
+    counted = docs.withColumn("_size", F.regexp_count(whole(F.col(text)), F.lit(WORD)).cast("long"))
+    sized = counted.join(shards, F.col(source).eqNullSafe(F.col("_of"))).select(
         *own,
-        F.regexp_count(whole(F.col(text)), F.lit(WORD)).cast("long").alias("size"),
+        F.col("_size").alias("size"),
         F.col(source).alias("_source"),
         F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), F.col("_shards")).alias("_shard"),
         F.xxhash64(F.lit(seed + 1), F.col(doc_id)).alias("_order"),

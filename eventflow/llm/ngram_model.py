@@ -1,15 +1,15 @@
-"""Language-model scores from an n-gram trie that is built and queried in shards.
-
-Each shard holds the words of one part of the vocabulary (first level: hash, count, pointer, share
-of the lower order) and the words that follow them (second level: fingerprint and probability).
-Pointers into the second level are Elias-Fano coded, probabilities take one byte, and the levels
-are memory-mapped files in the shared folder. A word pair is looked up by a binary search among
-the followers of its first word alone. A frequent word's followers are split over several shards
-by their fingerprints, so a shard's size doesn't depend on how often one word occurs.
-
-The probability of a word after another is (pair count + m * p) / (count of the first + m), with
-``p`` the word's own smoothed share of all words. The trie stores the two terms of that sum apart,
-so no pair needs its second word's count when it is stored.
+"""Language-model scores from a trie of words, word pairs and word triples, built and queried in shards.
+
+Each shard holds the words of one part of the vocabulary (first level), the words that follow them
+(second level) and those that follow such a pair (third level). Pointers from level to level are
+Elias-Fano coded, probabilities take one byte, and the levels are memory-mapped files in the shared
+folder. A word is looked up by a binary search among the followers of its context alone. A frequent
+word's followers are split over several shards by their fingerprints, so a shard's size doesn't
+depend on how often one word occurs.
+
+The probability of a word after a context is (its count there + m * p) / (count of the context + m),
+with ``p`` its probability after the shorter context, and at last its smoothed share of all words.
+The trie stores the two terms of that sum apart, so no entry needs the counts of another shard.
 """
 
 from __future__ import annotations
@@ -23,15 +23,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm import elias_fano
-from eventflow.llm.byte_arrays import chunks, distinct
+from eventflow.llm.byte_arrays import CHUNK_BYTES, chunks, distinct
 from eventflow.llm.shared import open_arrays, shared_folder, write_arrays, written
 from eventflow.llm.text import whole
 from eventflow.sources.tables import read_table
 
 END = np.uint64(0x2545F4914F6CDD1D)
 PRIOR_WORDS = 100.0
-SHARD_BYTES = 24 << 20
-GROUP_TOKENS = 1 << 20
+SHARD_BYTES = 12 << 20
+COUNTED_TOKENS = 1 << 20
+#: Tokens looked up at a time.
+SCORED_TOKENS = 1 << 17
+HALF = np.uint64(32)
 #: Probabilities in 255 steps of equal ratio from 1e-10 to 1; 0 stands for none.
 STEP = 10 / 254
 
@@ -43,13 +46,13 @@ def quantised(p: np.ndarray) -> np.ndarray:
 PROBABILITY = np.append(0.0, 10 ** (np.arange(255) * STEP - 10))
 
 
-def token_groups(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+def token_groups(texts: pa.Array, most: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
     """Token hashes of consecutive texts, each text's words followed by an end, with their text numbers.
 
-    Yields (tokens, text of each, number of texts), about a million tokens at a time.
+    Yields (tokens, text of each, number of texts), about ``most`` tokens at a time; texts stay whole.
     """
     tokens, owners, n = [], [], 0
-    for chunk in chunks(texts):
+    for chunk in chunks(texts, min(CHUNK_BYTES, 6 * most)):
         start, end, text = chunk.words()
         words = np.bincount(text, minlength=chunk.n)
         own = np.repeat(np.arange(chunk.n), words + 1)
@@ -58,7 +61,7 @@ def token_groups(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]
         tokens.append(stream)
         owners.append(own + n)
         n += chunk.n
-        if sum(map(len, tokens)) >= GROUP_TOKENS:
+        if sum(map(len, tokens)) >= most:
             yield np.concatenate(tokens), np.concatenate(owners), n
             tokens, owners, n = [], [], 0
     if n:
@@ -83,7 +86,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """(word, n) for every distinct token."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for tokens, _, _ in token_groups(batch.column(0)):
+            for tokens, _, _ in token_groups(batch.column(0), COUNTED_TOKENS):
                 word, n = np.unique(tokens, return_counts=True)
                 yield pa.record_batch([pa.array(word.view(np.int64)), pa.array(n.astype(np.int64))], names=["word", "n"])
 
@@ -118,51 +121,49 @@ def pair_shards(first: np.ndarray, second: np.ndarray, frequent: dict[str, np.nd
     return (first.view(np.int64) % shards + piece) % shards
 
 
-def pair_counts(texts: DataFrame, frequent: dict[str, np.ndarray], shards: int) -> DataFrame:
-    """(shard, first, second, n) for neighbouring tokens, by shard; ``second`` is a 32-bit fingerprint."""
+def followers(tokens: np.ndarray) -> np.ndarray:
+    """Fingerprints of each token and of the one after it in its text (0 after an end), in one number."""
+    marks = tokens >> HALF
+    return marks << HALF | np.where(tokens == END, np.uint64(0), np.append(marks[1:], np.uint64(0)))
+
+
+def triple_counts(texts: DataFrame, frequent: dict[str, np.ndarray], shards: int) -> DataFrame:
+    """(shard, first, rest, n) for three neighbouring tokens, one shard in a partition; ``rest`` has two fingerprints."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for tokens, _, _ in token_groups(batch.column(0)):
-                first, second, n = merged_pairs(before(tokens), (tokens >> np.uint64(32)).astype(np.uint32), np.ones(len(tokens), np.int32))
-                shard = pair_shards(first, second, frequent, shards).astype(np.int32)
-                columns = [pa.array(shard), pa.array(first.view(np.int64)), pa.array(second.view(np.int32)), pa.array(n.astype(np.int32))]
-                yield pa.record_batch(columns, names=["shard", "first", "second", "n"])
-
-    dealt = texts.mapInArrow(count, "shard int, first long, second int, n int").repartition(shards, "shard")
-    return dealt.groupBy("shard", "first", "second").agg(F.sum("n").alias("n")).sortWithinPartitions("shard")
-
-
-def shard_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """Each shard with its columns, one at a time; rows come in the order of their shards."""
-    current, rows = -1, []
-    for batch in batches:
-        owner, *columns = (c.to_numpy() for c in batch.columns)
-        edges = [0, *(np.flatnonzero(np.diff(owner)) + 1), len(owner)]
-        for start, end in zip(edges, edges[1:], strict=False):
-            if start == end:
-                continue
-            if rows and owner[start] != current:
-                yield current, [np.concatenate(c) for c in zip(*rows, strict=True)]
-                rows = []
-            current = int(owner[start])
-            rows.append([c[start:end] for c in columns])
-    if rows:
-        yield current, [np.concatenate(c) for c in zip(*rows, strict=True)]
-
-
-def build_shard(first: np.ndarray, second: np.ndarray, n: np.ndarray, prior: float, frequent: dict[str, np.ndarray] | None = None) -> dict[str, np.ndarray]:
-    """Both levels of one shard from its pair counts; ``frequent`` words have followers in other shards too."""
-    first, second, n = merged_pairs(first, second, n.astype(np.int64))
-    start = np.flatnonzero(np.append(True, first[1:] != first[:-1])) if len(first) else np.empty(0, np.int64)
-    count = np.add.reduceat(n, start) if len(start) else n
+            for tokens, _, _ in token_groups(batch.column(0), COUNTED_TOKENS):
+                first, rest, n = merged_pairs(before(tokens), followers(tokens), np.ones(len(tokens), np.int32))
+                shard = pair_shards(first, (rest >> HALF).astype(np.uint32), frequent, shards).astype(np.int32)
+                columns = [pa.array(shard), pa.array(first.view(np.int64)), pa.array(rest.view(np.int64)), pa.array(n.astype(np.int32))]
+                yield pa.record_batch(columns, names=["shard", "first", "rest", "n"])
+
+    dealt = texts.mapInArrow(count, "shard int, first long, rest long, n int").repartitionById(shards, F.col("shard"))
+    return dealt.groupBy("shard", "first", "rest").agg(F.sum("n").alias("n"))
+
+
+def starts(*keys: np.ndarray) -> np.ndarray:
+    """Where a run of equal keys begins."""
+    return np.flatnonzero(np.append(True, np.logical_or.reduce([k[1:] != k[:-1] for k in keys]))) if len(keys[0]) else np.empty(0, np.int64)
+
+
+def build_shard(first: np.ndarray, rest: np.ndarray, n: np.ndarray, prior: float, frequent: dict[str, np.ndarray] | None = None) -> dict[str, np.ndarray]:
+    """All levels of one shard from its triple counts; ``frequent`` words have followers in other shards too."""
+    first, rest, n = merged_pairs(first, rest, n.astype(np.int64))
+    total = lambda values, start: np.add.reduceat(values, start) if len(start) else values[:0]
+    second = (rest >> HALF).astype(np.uint32)
+    pair = starts(first, second)
+    pairs = total(n, pair)
+    word = starts(first[pair])
+    count = total(pairs, word)
     if frequent is not None:
-        known, at = among(frequent["word"], first[start])
+        known, at = among(frequent["word"], first[pair][word])
         count[known] = frequent["count"][at]
-    followers = np.diff(np.append(start, len(first)))
-    pointers = elias_fano.encode(np.append(start, len(first)))
-    return pointers | {
-        "word": first[start], "count": count, "lower": quantised(prior / (count + prior)),
-        "follower": second, "share": quantised(n / np.repeat(count + prior, followers)),
+    spread = lambda values, start, size: np.repeat(values, np.diff(np.append(start, size)))
+    return {f"{level}_{k}": v for level, start, size in (("word", word, len(pair)), ("pair", pair, len(n)))
+            for k, v in elias_fano.encode(np.append(start, size)).items()} | {
+        "word": first[pair][word], "count": count, "word_lower": quantised(prior / (count + prior)),
+        "second": second[pair], "second_share": quantised(pairs / (spread(count, word, len(pair)) + prior)), "pair_lower": quantised(prior / (pairs + prior)),
+        "third": rest.astype(np.uint32), "third_share": quantised(n / (spread(pairs, pair, len(n)) + prior)),
     }
 
 
@@ -176,12 +177,16 @@ def build_trie(docs: DataFrame, text: str, prior: float = PRIOR_WORDS, shard_byt
     frequent = frequent_words(counts, tokens or 0, shards)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, (first, second, n) in shard_rows(batches):
-            levels = build_shard(first.view(np.uint64), second.view(np.uint32), n, prior, frequent)
+        rows = [b for b in batches if len(b)]
+        if rows:
+            shard = rows[0].column(0)[0].as_py()
+            first, rest, n = (np.concatenate([b.column(k).to_numpy() for b in rows]) for k in (1, 2, 3))
+            rows.clear()
+            levels = build_shard(first.view(np.uint64), rest.view(np.uint64), n, prior, frequent)
             write_arrays(folder, f"{shard}.arrow", levels)
-            yield pa.record_batch([pa.array([shard]), pa.array([len(levels["follower"])])], names=["shard", "pairs"])
+            yield pa.record_batch([pa.array([shard]), pa.array([len(levels["third"])])], names=["shard", "triples"])
 
-    written(pair_counts(texts, frequent, shards).mapInArrow(build, "shard long, pairs long"), "ngram-shards")
+    written(triple_counts(texts, frequent, shards).mapInArrow(build, "shard long, triples long"), "ngram-shards")
     return {"folder": folder, "shards": shards, "frequent": frequent, "prior": prior, "tokens": tokens or 0, "words": words}
 
 
@@ -191,42 +196,56 @@ def trie_shard(folder: str, shard: int) -> dict[str, np.ndarray]:
         return open_arrays(folder, f"{shard}.arrow")
     except FileNotFoundError:  # no word fell into this shard
         nothing = np.empty(0, np.uint64)
-        return build_shard(nothing, nothing.astype(np.uint32), nothing.astype(np.int32), 1.0)
-
-
-def pair_terms(model: dict, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token: its training count, the stored share after its predecessor, and the weight of its own share."""
+        return build_shard(nothing, nothing, nothing.astype(np.int64), 1.0)
+
+
+def successors(level: dict[str, np.ndarray], context: str, node: np.ndarray, marks: str, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` follow their context's node, and where these are in the next level."""
+    pointers = {k: level[f"{context}_{k}"] for k in ("low", "high", "ones")}
+    low, end = elias_fano.read(pointers, node), elias_fano.read(pointers, node + 1)
+    high, stored = end, level[marks]
+    for _ in range(int(np.max(high - low, initial=0)).bit_length()):
+        middle = low + high >> 1
+        less = stored[np.minimum(middle, end - 1)] < wanted
+        open_ends = low < high
+        low, high = np.where(open_ends & less, middle + 1, low), np.where(open_ends & ~less, middle, high)
+    found = low < end
+    found[found] = stored[low[found]] == wanted[found]
+    return found, low[found]
+
+
+def context_terms(model: dict, tokens: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Each token's training count, and for one and two words of context its stored share and the weight of the shorter context."""
     words, word = np.unique(tokens, return_inverse=True)
     previous = np.append(np.searchsorted(words, END), word[:-1])
     count, lower = np.zeros(len(words), np.int64), np.ones(len(words))
-    share = np.zeros(len(tokens))
-    owner, follower = words.view(np.int64) % model["shards"], (tokens >> np.uint64(32)).astype(np.uint32)
-    pair_owner = pair_shards(words[previous], follower, model["frequent"], model["shards"])
+    # One place more than there are tokens, for what would follow the last.
+    share, next_share, next_lower = np.zeros(len(tokens)), np.zeros(len(tokens) + 1), np.ones(len(tokens) + 1)
+    owner, marks = words.view(np.int64) % model["shards"], (tokens >> HALF).astype(np.uint32)
+    pair_owner = pair_shards(words[previous], marks, model["frequent"], model["shards"])
     by_owner = np.argsort(pair_owner, kind="stable")
     bounds = np.searchsorted(pair_owner[by_owner], np.arange(model["shards"] + 1))
+    node = np.zeros(len(words), np.int64)
     for shard in distinct(np.concatenate([owner, pair_owner])):
         level, pairs = trie_shard(model["folder"], int(shard)), by_owner[bounds[shard] : bounds[shard + 1]]
         own = distinct(np.concatenate([np.flatnonzero(owner == shard), previous[pairs]]))
-        known, node = among(level["word"], words[own])
+        known, at = among(level["word"], words[own])
+        node[own] = -1
         own = own[known]
-        count[own], lower[own] = level["count"][node], PROBABILITY[level["lower"][node]]
-        first, last = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-        first[own], last[own] = elias_fano.read(level, node), elias_fano.read(level, node + 1)
-        low, high, wanted = first[previous[pairs]], last[previous[pairs]], follower[pairs]
-        some = low < high
-        pairs, low, high, end, wanted = pairs[some], low[some], high[some], high[some], wanted[some]
-        for _ in range(int(np.max(high - low, initial=0)).bit_length()):
-            middle = low + high >> 1
-            less = level["follower"][np.minimum(middle, end - 1)] < wanted
-            open_ends = low < high
-            low, high = np.where(open_ends & less, middle + 1, low), np.where(open_ends & ~less, middle, high)
-        hit = low < end
-        hit[hit] = level["follower"][low[hit]] == wanted[hit]
-        share[pairs[hit]] = PROBABILITY[level["share"][low[hit]]]
+        node[own], count[own], lower[own] = at, level["count"][at], PROBABILITY[level["word_lower"][at]]
+        pairs = pairs[node[previous[pairs]] >= 0]
+        found, at = successors(level, "word", node[previous[pairs]], "second", marks[pairs])
+        pairs = pairs[found]
+        share[pairs] = PROBABILITY[level["second_share"][at]]
+        inner = (tokens[pairs] != END) & (pairs + 1 < len(tokens))
+        pairs, at = pairs[inner] + 1, at[inner]
+        next_lower[pairs] = PROBABILITY[level["pair_lower"][at]]
+        found, at = successors(level, "pair", at, "third", marks[pairs])
+        next_share[pairs[found]] = PROBABILITY[level["third_share"][at]]
     known, at = among(model["frequent"]["word"], words)  # their own shard may hold none of their followers
     count[known] = model["frequent"]["count"][at]
     lower[known] = PROBABILITY[quantised(model["prior"] / (count[known] + model["prior"]))]
-    return count[word], share, lower[previous]
+    return count[word], [(share, lower[previous]), (next_share[:-1], next_lower[:-1])]
 
 
 def language_scores(docs: DataFrame, usable: Column, text: str = "text", prior: float = PRIOR_WORDS, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -244,11 +263,13 @@ def language_scores(docs: DataFrame, usable: Column, text: str = "text", prior:
     @F.arrow_udf("struct<n_tokens: bigint, n_known: bigint, train_tokens: bigint, base_score: double, score: double>")
     def score(texts: pa.Array) -> pa.Array:
         parts = []
-        for tokens, owner, n in token_groups(texts):
-            count, share, lower = pair_terms(model, tokens)
-            own = (count + 0.5) / total
+        for tokens, owner, n in token_groups(texts, SCORED_TOKENS):
+            count, contexts = context_terms(model, tokens)
+            probability = own = (count + 0.5) / total
+            for share, lower in contexts:
+                probability = share + lower * probability
             add = lambda values, owner=owner, n=n: np.bincount(owner, weights=values, minlength=n)
-            parts.append((np.bincount(owner, minlength=n), add(count > 0).astype(np.int64), np.full(n, model["tokens"]), add(np.log10(own)), add(np.log10(share + lower * own))))
+            parts.append((np.bincount(owner, minlength=n), add(count > 0).astype(np.int64), np.full(n, model["tokens"]), add(np.log10(own)), add(np.log10(probability))))
         columns = [np.concatenate(c) for c in zip(*parts, strict=True)] if parts else [np.empty(0, t) for t in (int, int, int, float, float)]
         return pa.StructArray.from_arrays([pa.array(c) for c in columns], names)
 

@@ -111,11 +111,13 @@ def quality_verdicts(docs: DataFrame, text: str = "text", host: str = "source",
 def accepted_documents(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
     """The rows of ``docs`` that :func:`quality_verdicts` keeps, with their columns.
 
-    Only the rejected hosts are joined back; a document's own rules are applied where it is read.
+    Rules are worked out once: rows that pass by themselves are written with their host, others as
+    their host alone.
     """
     counted = docs.select(F.struct(*docs.columns).alias("row"), F.col(host).alias("host"), F.col(text).alias("text"))
-    judged = rule_counts(counted).withColumn("failed", document_failed())
-    rates = written(host_rates(judged.select("host", "failed")), "host-rates")
+    judged = rule_counts(counted).select("row", "host", document_failed().alias("failed"))
+    judged = written(judged.withColumn("row", F.when(~F.col("failed"), F.col("row"))), "judged-documents")
+    rates = host_rates(judged.select("host", "failed"))
     rejected = rates.where(F.col("host_rate") > MAX_HOST_RATE).select(F.col("host").alias("_host"))
     good = judged.where(~F.col("failed"))
     return good.join(rejected, F.col("host").eqNullSafe(F.col("_host")), "left_anti").select("row.*")

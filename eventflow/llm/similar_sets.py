@@ -35,6 +35,8 @@ LIST_ROWS = 1 << 18
 #: Shingles of this level or above may be in so many sets that no single task takes their list.
 LONG_LEVEL = 28
 CELL_ROWS = 4096
+#: Words whose shingles a task holds at a time, whatever the lengths of the documents.
+PART_WORDS = 1 << 18
 FACTORS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -53,7 +55,7 @@ def shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarr
 
 
 def store_words(docs: DataFrame, folder: str, size: int) -> DataFrame:
-    """Write word hashes to ``folder``; returns (doc_id, place, n, mark_a, mark_b), with marks that equal sets share."""
+    """Write word hashes to ``folder``; returns (doc_id, text_hash, place, n, mark_a, mark_b), with marks that equal sets share."""
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = TaskContext.get().partitionId() << 40
         for batch in batches:
@@ -70,11 +72,12 @@ def store_words(docs: DataFrame, folder: str, size: int) -> DataFrame:
                     rows.append([n, *((m[ends[1:]] - m[ends[:-1]]).view(np.int64) for m in marks)])
                 write_arrays(folder, f"{place >> 16}.arrow", {"words": np.concatenate(words), "bounds": np.append(0, np.cumsum(np.concatenate(many)))})
                 n, a, b = (np.concatenate(c) for c in zip(*rows, strict=True))
-                yield pa.record_batch([part.column(0), pa.array(place + np.arange(len(part))), pa.array(n.astype(np.int64)), pa.array(a), pa.array(b)],
-                                      names=["doc_id", "place", "n", "mark_a", "mark_b"])
+                yield pa.record_batch([part.column(0), part.column(2), pa.array(place + np.arange(len(part))), pa.array(n.astype(np.int64)), pa.array(a), pa.array(b)],
+                                      names=["doc_id", "text_hash", "place", "n", "mark_a", "mark_b"])
                 place += 1 << 16
 
-    return written(docs.mapInArrow(store, "doc_id long, place long, n long, mark_a long, mark_b long"), "shingle-sets")
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return written(rows.mapInArrow(store, "doc_id long, text_hash long, place long, n long, mark_a long, mark_b long"), "shingle-sets")
 
 
 @lru_cache(maxsize=4096)
@@ -94,9 +97,31 @@ def read_sets(folder: str, places: np.ndarray, size: int) -> tuple[np.ndarray, n
     return shingles(np.concatenate(words), np.append(0, np.cumsum(np.concatenate(many))), size)
 
 
-def parts(values: np.ndarray, most: int = 4096) -> Iterator[np.ndarray]:
-    for k in range(0, len(values), most):
-        yield values[k : k + most]
+def word_numbers(folder: str, places: np.ndarray) -> np.ndarray:
+    """Words of the documents at these places."""
+    out = np.zeros(len(places), np.int64)
+    files = places >> 16
+    for number in distinct(files):
+        own, bounds = np.flatnonzero(files == number), word_file(folder, int(number))["bounds"]
+        at = places[own] & 0xFFFF
+        out[own] = bounds[at + 1] - bounds[at]
+    return out
+
+
+def parts(words: np.ndarray, most: int = PART_WORDS) -> Iterator[slice]:
+    """Consecutive rows with up to ``most`` words together, plus those of one row."""
+    part = np.cumsum(words) // most
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(words)]
+    for first, last in zip(edges, edges[1:], strict=False):
+        if first < last:
+            yield slice(int(first), int(last))
+
+
+def part_places(column: pa.Array, folder: str) -> Iterator[np.ndarray]:
+    """The places of a column in order, as many at a time as their words allow."""
+    places = np.sort(column.to_numpy())
+    for own in parts(word_numbers(folder, places)):
+        yield places[own]
 
 
 def shingle_levels(sets: DataFrame, folder: str, size: int) -> np.ndarray:
@@ -107,7 +132,7 @@ def shingle_levels(sets: DataFrame, folder: str, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(CELLS, np.int64)
         for batch in batches:
-            for places in parts(np.sort(batch.column(0).to_numpy())):
+            for places in part_places(batch.column(0), folder):
                 cells += np.bincount((read_sets(folder, places, size)[1] >> np.uint64(44)).astype(np.int64), minlength=CELLS)
         if cells.any():
             yield pa.record_batch([pa.array(range(SLICES)), pa.array([c.astype(np.uint32).tobytes() for c in np.split(cells, SLICES)])], names=["slice", "cells"])
@@ -138,7 +163,7 @@ def index_lists(sets: DataFrame, folder: str, size: int, percent: int) -> DataFr
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for places in parts(np.sort(batch.column(0).to_numpy())):
+            for places in part_places(batch.column(0), folder):
                 owner, value = read_sets(folder, places, size)
                 level = levels.value[(value >> np.uint64(44)).astype(np.int64)].astype(np.uint64)
                 owner, value = distinct_in_text(owner, level << np.uint64(58) | value >> np.uint64(6))
@@ -273,7 +298,8 @@ def similar(pairs: DataFrame, folder: str, size: int, percent: int) -> DataFrame
         for batch in batches:
             a, b = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             order = np.lexsort((b, a))
-            for own in parts(order, 2048):
+            for part in parts(word_numbers(folder, a[order]) + word_numbers(folder, b[order])):
+                own = order[part]
                 places = distinct(np.concatenate([a[own], b[own]]))
                 owner, value = read_sets(folder, places, size)
                 ends = np.searchsorted(owner, np.arange(len(places) + 1))
@@ -288,20 +314,13 @@ def similar(pairs: DataFrame, folder: str, size: int, percent: int) -> DataFrame
     return written(pairs.mapInArrow(compare, "a long, b long"), "similar-sets")
 
 
-def similar_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", percent: int = PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for each row of ``docs``.
-
-    Two documents are linked when their sets of distinct ``size``-word shingles (A-Z lower-cased)
-    have a Jaccard similarity of at least ``percent`` per cent; ``component_id`` is the smallest
-    id that links lead to. A text with fewer words is one shingle. Null and blank texts have none
-    and stay alone. Rows that repeat an id are compared like others; an empty table gives an empty
-    result. ``doc_id`` is a whole number.
-    """
-    spark = docs.sparkSession
-    folder = shared_folder(spark, "word-hashes")
+def similar_rows(docs: DataFrame, text: str, doc_id: str, percent: int, size: int) -> DataFrame:
+    """(doc_id, text_hash, n, component_id, kept) for each row of ``docs``; ``kept`` is true for one row of each component, with its smallest id."""
+    folder = shared_folder(docs.sparkSession, "word-hashes")
     rows = store_words(docs.select(F.col(doc_id).cast("long").alias("doc_id"), whole(F.col(text)).alias("text")), folder, size)
     some = rows.where("n > 0")
-    sets = written(some.groupBy("mark_a", "mark_b", "n").agg(F.min("place").alias("place"), F.min("doc_id").alias("first_id")), "distinct-sets")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "place")).alias("first")
+    sets = written(some.groupBy("mark_a", "mark_b", "n").agg(F.min("place").alias("place"), first), "distinct-sets")
     lists = index_lists(sets, folder, size, percent)
     links = similar(hub_pairs(lists, percent), folder, size, percent)
     roots = connected_components(links).withColumnRenamed("node", "place")
@@ -309,20 +328,38 @@ def similar_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     links = links.unionByName(similar(group_pairs(grouped, percent), folder, size, percent))
     roots = connected_components(links).withColumnRenamed("node", "place")
     sets = written(sets.join(roots, "place", "left").withColumn("root", F.coalesce("root", "place")), "grouped-sets")
-    smallest = sets.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    answers = sets.join(smallest, "root").select("mark_a", "mark_b", "n", "component_id")
-    linked = some.join(answers, ["mark_a", "mark_b", "n"]).select("doc_id", F.col("n").alias("n_shingles"), "component_id")
-    return linked.unionByName(rows.where("n = 0").select("doc_id", F.lit(0).cast("long").alias("n_shingles"), F.col("doc_id").alias("component_id")))
+    smallest = sets.groupBy("root").agg(F.min("first").alias("best"))
+    answers = sets.join(smallest, "root").select("mark_a", "mark_b", "n", "best")
+    linked = some.join(answers, ["mark_a", "mark_b", "n"])
+    linked = linked.select("doc_id", "text_hash", "n", F.col("best.doc_id").alias("component_id"), (F.col("place") == F.col("best.place")).alias("kept"))
+    return linked.unionByName(rows.where("n = 0").select("doc_id", "text_hash", "n", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept")))
+
+
+def similar_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", percent: int = PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for each row of ``docs``.
+
+    Two documents are linked when their sets of distinct ``size``-word shingles (A-Z lower-cased)
+    have a Jaccard similarity of at least ``percent`` per cent; ``component_id`` is the smallest
+    id that links lead to. A text with fewer words is one shingle. Null and blank texts have none
+    and stay alone. Rows that repeat an id are compared like others; an empty table gives an empty
+    result. ``doc_id`` is a whole number.
+    """
+    return similar_rows(docs, text, doc_id, percent, size).select("doc_id", F.col("n").alias("n_shingles"), "component_id")
 
 
 def without_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", percent: int = PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` with one document of each group of similar ones, that with the smallest id.
+    """``docs`` with exactly one row of each group of similar ones, that with the smallest id.
 
-    Rows that share an id stay or go together.
+    A row is known by its id and text. Of rows that repeat both, one stays; null and blank texts all stay.
     """
-    found = similar_documents(docs, text, doc_id, percent, size)
-    gone = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_gone"))
-    return docs.join(written(gone, "similar-documents"), F.col(doc_id) == F.col("_gone"), "left_anti")
+    found = similar_rows(docs, text, doc_id, percent, size).where("n > 0").groupBy("doc_id", "text_hash")
+    found = found.agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("copies")).where("not kept or copies > 1")
+    known = written(found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"), F.col("kept").alias("_kept")), "similar-documents")
+    keys = F.col(doc_id).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(whole(F.col(text))) == F.col("_text"))
+    alone = docs.join(known, keys, "left_anti")
+    if known.where("_kept").isEmpty():
+        return alone
+    return alone.unionByName(docs.join(known.where("_kept"), keys).dropDuplicates(["_id", "_text"]).select(*docs.columns))
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

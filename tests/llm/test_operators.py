@@ -121,6 +121,21 @@ def test_similar_documents(docs, rows, nothing):
     assert similar_sets.similar_documents(nothing).count() == 0
 
 
+def test_one_row_of_a_group_stays(spark):
+    same, near = " ".join(f"w{k}" for k in range(100)), " ".join(f"w{k}" for k in range(99))
+    rows = [(5, same), (5, same), (3, near), (3, "another text of its own"), (None, same), (None, same + " x"), (7, None), (7, None), (8, "twice the same words here"), (8, "twice the same words here")]
+    kept = similar_sets.without_similar(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, near), (3, "another text of its own"), (7, None), (7, None), (8, "twice the same words here")], key=str)
+
+
+def test_shingles_are_held_for_a_bounded_number_of_words():
+    words = np.array([20_000] * 40 + [300] * 4000 + [3_000_000, 5, 0, 7])
+    cut = list(similar_sets.parts(words))
+    assert np.concatenate([words[c] for c in cut]).tolist() == words.tolist()
+    assert all(words[c].sum() - words[c].max() <= similar_sets.PART_WORDS for c in cut)
+    assert list(similar_sets.parts(words[:0])) == []
+
+
 def test_sets_of_different_groups_meet_without_pairing_a_group_with_itself(spark):
     group = lambda k: 0 if k < 3000 else k - k % 3
     rows = [(1, k, 50, 0, group(k)) for k in range(3040)] + [(2, k, 50, 0, 0) for k in range(3000)] + [(3, k, 50, 0, k) for k in range(5)]
@@ -197,18 +212,20 @@ def test_closest_fill():
 def test_language_scores(docs, rows, nothing):
     found = ngram_model.language_scores(docs, F.col("doc_id") % 5 != 1, prior=10.0).collect()
     tokens = {k: [*WORD.findall((t or "").translate(LOWER)), None] for k, t, *_ in rows}
-    one, two = Counter(), Counter()
+    one, two, three = Counter(), Counter(), Counter()
     for k, t in tokens.items():
         if k % 5 != 1:
             one.update(t)
             two.update(zip([None, *t], t, strict=False))
+            three.update(zip([None, *t], t, t[1:], strict=False))
     total = sum(one.values())
     own = lambda w: (one[w] + 0.5) / (total + 0.5 * (len(one) + 1))
     for r in found:
         t = tokens[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(one[w] > 0 for w in t), total)
         assert r.base_score == pytest.approx(sum(np.log10(own(w)) for w in t))
-        exact = sum(np.log10((two[a, b] + 10 * own(b)) / (one[a] + 10)) for a, b in zip([None, *t], t, strict=False))
+        after = lambda a, b: (two[a, b] + 10 * own(b)) / (one[a] + 10)
+        exact = np.log10(after(None, t[0])) + sum(np.log10((three[a, b, c] + 10 * after(b, c)) / (two[a, b] + 10)) for a, b, c in zip([None, *t], t, t[1:], strict=False))
         assert abs(r.score - exact) <= 0.04 * len(t)
     assert ngram_model.language_scores(nothing, F.lit(True)).count() == 0
 
@@ -221,7 +238,7 @@ def test_frequent_words_are_split_without_changing_scores(spark):
     for k, r in one.items():
         assert many[k][2:6] == r[2:6] and many[k].score == pytest.approx(r.score)
     model = ngram_model.build_trie(docs, "text", shard_bytes=8000)
-    pairs = [len(ngram_model.trie_shard(model["folder"], k)["follower"]) for k in range(model["shards"])]
+    pairs = [len(ngram_model.trie_shard(model["folder"], k)["second"]) for k in range(model["shards"])]
     assert max(pairs) < 3 * sum(pairs) / len(pairs)
 
 
