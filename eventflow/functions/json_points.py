@@ -1,9 +1,9 @@
 """Sensor gateway messages: a JSON array of points ``{"p", "t", "v", "q"}``, all strings.
 
 Parsing stays in Spark's JSON and VARIANT expressions. Spark's JSON readers stop
-after the first complete value, so the payload is wrapped in ``[...]`` first:
-two arrays back to back, or trailing text, then fail to parse and the message
-holds no points.
+after the first complete value, so the payload is wrapped in an array and in an
+object first: two arrays back to back, or trailing text, then fail to parse and
+the message holds no points.
 """
 
 from __future__ import annotations
@@ -21,11 +21,15 @@ POINT_SHAPE = "OBJECT<p: STRING, q: STRING, t: STRING, v: STRING>"
 def payload_elements(payload: str | Column) -> Column:
     """The elements of a payload that is exactly one JSON array, as variants.
 
-    Null when the payload is null, empty, truncated, single-quoted or anything but one array.
-    An object that repeats a key makes the whole payload invalid.
+    Null when the payload is null, empty, truncated, single-quoted or anything but one array. No
+    text can close both wrappers early and still leave them whole, so brackets of its own don't
+    help a broken payload. An object that repeats a key makes the whole payload invalid.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), col_of(payload), F.lit("]")), "array<array<variant>>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    text = col_of(payload)
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<array<variant>>", strict)
+    closed = F.from_json(F.concat(F.lit('{"a":'), text, F.lit(',"z":1}')), "z int", strict)
+    return F.when((F.size(wrapped) == 1) & (closed["z"] == 1), F.get(wrapped, 0))
 
 
 def merge_concatenated_arrays(payload: str | Column) -> Column:

@@ -14,15 +14,12 @@ def decode_changes(changes: DataFrame) -> DataFrame:
     """One typed row per distinct change event (repeated deliveries share ``pos``).
 
     The row image is ``after`` for r, c, u and ``before`` for d; the balance text
-    becomes ``decimal(10,2)``. Deduplication is a grouped ``min`` per position, which
-    merges map-side.
+    becomes ``decimal(10,2)``. Repeated deliveries are identical, so ``distinct`` removes them
+    with a hash aggregate.
     """
-    once = changes.groupBy("pos").agg(F.min(F.struct("op", "ts_ms", "before", "after")).alias("_e"))
-    image = F.when(F.col("_e.op") == "d", F.col("_e.before")).otherwise(F.col("_e.after"))
-    row = F.from_json(image, ACCOUNT_ROW_SCHEMA)
-    return once.select(
-        "pos", F.col("_e.op").alias("op"), F.col("_e.ts_ms").alias("ts_ms"), row.alias("_r")
-    ).select(
+    once = changes.select("pos", "op", "ts_ms", "before", "after").distinct()
+    row = F.from_json(F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after")), ACCOUNT_ROW_SCHEMA)
+    return once.select("pos", "op", "ts_ms", row.alias("_r")).select(
         "pos", "op", "ts_ms", F.col("_r.id").alias("account_id"), F.col("_r.name").alias("name"),
         F.col("_r.age").alias("age"), F.col("_r.total_balance").try_cast("decimal(10,2)").alias("total_balance"),
     )
@@ -42,8 +39,8 @@ FROM i
 
 
 def current_state(decoded: DataFrame) -> DataFrame:
-    """The latest event per account (largest ``pos``), deletes removed."""
-    latest = decoded.groupBy("account_id").agg(
+    """The latest event per account (largest ``pos``), deletes removed; events without an account id are left out."""
+    latest = decoded.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
         F.max(F.struct("pos", "op", "ts_ms", "name", "age", "total_balance")).alias("_l")
     )
     return latest.where(F.col("_l.op") != "d").select(
@@ -61,7 +58,7 @@ CDC_CURRENT_STATE_SQL = """
 WITH d AS (SELECT DISTINCT pos, op, ts_ms, before, after FROM account_changes),
 e AS (SELECT pos, op, ts_ms, CAST(json_extract(CASE WHEN op = 'd' THEN before ELSE after END, '$.id') AS BIGINT) AS account_id,
              after FROM d),
-l AS (SELECT * FROM e QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY pos DESC) = 1)
+l AS (SELECT * FROM e WHERE account_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY pos DESC) = 1)
 SELECT account_id, json_extract_string(after, '$.name') AS name, CAST(json_extract(after, '$.age') AS INTEGER) AS age,
        TRY_CAST(json_extract_string(after, '$.total_balance') AS DECIMAL(10,2)) AS total_balance, pos AS last_pos, ts_ms AS last_ts_ms
 FROM l WHERE op <> 'd'

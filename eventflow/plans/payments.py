@@ -24,8 +24,12 @@ def reconcile(app: DataFrame, provider: DataFrame, tolerance_ms: int = 5_000) ->
         F.col("order_id").alias("p_order"), F.col("ts").alias("p_ts"), F.col("source").alias("p_source")
     )
     both = a.join(p, F.col("a_order") == F.col("p_order"), "full")
+    return verdicts(both.withColumn("order_id", F.coalesce("a_order", "p_order")), tolerance_ms)
+
+
+def verdicts(both: DataFrame, tolerance_ms: int) -> DataFrame:
+    """The rows of the reconciliation from one row per order: ``order_id, a_ts, p_ts, p_source``."""
     matched = F.coalesce(F.abs(F.col("a_ts") - F.col("p_ts")) <= tolerance_ms, F.lit(False))
-    order_id = F.coalesce("a_order", "p_order")
     out = F.when(
         matched,
         F.array(F.struct(F.lit("matched").alias("status"), F.col("a_ts").alias("app_ts"), F.col("p_ts").alias("provider_ts"),
@@ -41,7 +45,7 @@ def reconcile(app: DataFrame, provider: DataFrame, tolerance_ms: int = 5_000) ->
             lambda r: F.coalesce(r["app_ts"], r["provider_ts"]).isNotNull(),
         )
     )
-    return both.select(order_id.alias("order_id"), F.explode(out).alias("r")).select(
+    return both.select("order_id", F.explode(out).alias("r")).select(
         "order_id", "r.status", "r.app_ts", "r.provider_ts", "r.provider_source"
     )
 

@@ -16,7 +16,7 @@ from eventflow.session import use_utc
 TABLES = (
     "click_events", "text_lines", "login_events", "order_events", "app_payments",
     "provider_payments", "sensor_messages", "price_events", "coupon_grants",
-    "user_actions", "action_rules", "account_changes",
+    "user_actions", "action_rules", "account_changes", "order_payment_log",
 )
 
 

@@ -207,7 +207,7 @@ def latest_account_changes(changes: DataFrame) -> DataFrame:
 
     image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
     row = F.from_json(image, ACCOUNT_ROW_SCHEMA)
-    staged = changes.select("pos", "op", "ts_ms", row.alias("_r"))
+    staged = changes.select("pos", "op", "ts_ms", row.alias("_r")).where(F.col("_r.id").isNotNull())
     latest = staged.groupBy(F.col("_r.id").alias("account_id")).agg(
         F.max(F.struct("pos", "op", "ts_ms", F.col("_r.name").alias("name"), F.col("_r.age").alias("age"),
                        F.col("_r.total_balance").try_cast("decimal(10,2)").alias("total_balance"))).alias("_l")

@@ -22,7 +22,8 @@ def test_line_breaks_are_part_of_a_field(spark):
 
 def test_payload_is_one_json_array(spark):
     good = ['[]', '[{"p": "p1"}]', ' [1, "x"] ']
-    bad = [None, "", '"[1]"', "[{'p': 'p1'}]", "[1][2]", "[1],[2]", '{"p": 1}', "[1", "1"]
+    bad = [None, "", '"[1]"', "[{'p': 'p1'}]", "[1][2]", "[1],[2]", '{"p": 1}', "[1", "1",
+           '[{"p": "p1"}]]', '[{"p": "p1"}]] junk', '[{"p": "p1"},NaN]', "[Infinity]", "[1]]x[[2]", "[1]]", '[1],"z":1}', '[1],"z":1,"b":[2]', "[1]}"]
     df = spark.createDataFrame([(k, p) for k, p in enumerate(good + bad)], "k int, p string")
     kept = {r.k for r in df.where(payload_elements("p").isNotNull()).select("k").collect()}
     assert kept == set(range(len(good)))
