@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 MASK = (1 << 64) - 1
 BASE = 0x9E3779B97F4A7C15
 SPACE = np.zeros(256, bool)

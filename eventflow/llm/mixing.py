@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventflow.llm.shared import written
 from eventflow.llm.text import WORD, whole
 from eventflow.sources.tables import read_table
 
@@ -87,7 +88,8 @@ def mix_sources(
     are separate documents. An empty table gives an empty result; the same rows and seed always
     give the same mix.
     """
-    shards = docs.groupBy(F.col(source).alias("_of")).agg(F.ceil(F.count(F.lit(1)) / shard_docs).alias("_shards"))
+    # The small sides of both joins are written first: Spark then knows their size, and leaves the texts in place if it can.
+    shards = written(docs.groupBy(F.col(source).alias("_of")).agg(F.ceil(F.count(F.lit(1)) / shard_docs).alias("_shards")), "mix-shards")
     own = [c for c in docs.columns if c.lower() not in (*PLAN, "_source", "_shard", "_order", "_of", "_shards", "_size")]
     # Words are counted before documents meet their shards, so that texts only move where the result holds them.
     counted = docs.withColumn("_size", F.regexp_count(whole(F.col(text)), F.lit(WORD)).cast("long"))
@@ -118,6 +120,7 @@ def mix_sources(
         F.when(F.col("size") > 0, F.floor(words / F.col("size"))).otherwise(0).cast("long").alias("passes"),
         F.when(F.col("size") > 0, words % F.col("size")).otherwise(0).alias("_rest"), first.alias("_first"),
     )
+    quotas = written(quotas, "mix-quotas")
     running = Window.partitionBy("_source", "_shard").orderBy("_order", doc_id).rowsBetween(Window.unboundedPreceding, 0)
     placed = sized.withColumn("_end", F.sum("size").over(running)).withColumn("_start", F.col("_end") - F.col("size"))
     placed = placed.join(quotas, F.col("_source").eqNullSafe(F.col("_qs")) & (F.col("_shard") == F.col("_qn")))
