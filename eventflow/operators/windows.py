@@ -107,30 +107,45 @@ def cumulate(
     return grid.select(*out)
 
 
-def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_ms: int, bucket_ms: int = 60_000) -> DataFrame:
+SESSION_BUCKET_MS = 60_000
+
+
+def numbered_sessions(rows: DataFrame, part: Sequence[str], start: str, end: str, gap_ms: int) -> DataFrame:
+    """``rows`` with ``_sid``, which grows by one where a row begins more than ``gap_ms`` after the one before it ends."""
+    w = Window.partitionBy(*part).orderBy(start)
+    new = F.when(F.col(start) - F.lag(end).over(w) <= gap_ms, 0).otherwise(1)
+    return rows.withColumn("_new", new).withColumn("_sid", F.sum("_new").over(w.rowsBetween(UNBOUNDED, CURRENT)))
+
+
+def joined_sessions(pieces: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
+    """Whole sessions from those of single buckets: ``keys, _bkt, _start, _end, cnt``.
+
+    Only the first and the last session of a bucket can go on in another one; these few are
+    joined up per key.
+    """
+    bucket = Window.partitionBy(*keys, "_bkt")
+    edge = (F.col("_start") == F.min("_start").over(bucket)) | (F.col("_start") == F.max("_start").over(bucket))
+    pieces = pieces.withColumn("_edge", edge)
+    joined = numbered_sessions(pieces.where("_edge"), list(keys), "_start", "_end", gap_ms).groupBy(*keys, "_sid").agg(
+        F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("cnt").alias("cnt")
+    )
+    out = [*keys, F.col("_start").alias("session_start"), (F.col("_end") + gap_ms).alias("session_end"), "cnt"]
+    return pieces.where("NOT _edge").select(*out).unionByName(joined.select(*out))
+
+
+def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_ms: int, bucket_ms: int = SESSION_BUCKET_MS) -> DataFrame:
     """Rows grouped into sessions per key: consecutive rows (by ``ts``) at most ``gap_ms`` apart
     share a session. Returns ``keys, session_start, session_end (last ts + gap), cnt``.
 
     Sessions are first built inside buckets of ``bucket_ms``, so a key with endless activity is
-    spread over many tasks. Only the first and the last session of a bucket can go on in another
-    one; these few are then joined up per key.
+    spread over many tasks.
     """
-    def numbered(rows: DataFrame, part: list[str], start: str, end: str) -> DataFrame:
-        w = Window.partitionBy(*part).orderBy(start)
-        new = F.when(F.col(start) - F.lag(end).over(w) <= gap_ms, 0).otherwise(1)
-        return rows.withColumn("_new", new).withColumn("_sid", F.sum("_new").over(w.rowsBetween(UNBOUNDED, CURRENT)))
-
     bucket = [*keys, "_bkt"]
     rows = df.select(*keys, F.col(ts).alias("_t"), F.floor(F.col(ts) / F.lit(bucket_ms)).alias("_bkt"))
-    built = numbered(rows, bucket, "_t", "_t").groupBy(*bucket, "_sid").agg(
+    pieces = numbered_sessions(rows, bucket, "_t", "_t", gap_ms).groupBy(*bucket, "_sid").agg(
         F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.count(F.lit(1)).alias("cnt")
     )
-    built = built.withColumn("_edge", (F.col("_sid") == 1) | (F.col("_sid") == F.max("_sid").over(Window.partitionBy(*bucket))))
-    joined = numbered(built.where("_edge").drop("_sid"), list(keys), "_start", "_end").groupBy(*keys, "_sid").agg(
-        F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("cnt").alias("cnt")
-    )
-    out = [*keys, F.col("_start").alias("session_start"), (F.col("_end") + gap_ms).alias("session_end"), "cnt"]
-    return built.where("NOT _edge").select(*out).unionByName(joined.select(*out))
+    return joined_sessions(pieces.drop("_sid"), keys, gap_ms)
 
 
 def last_group_rows(table: pa.Table, group: Sequence[str]) -> int:

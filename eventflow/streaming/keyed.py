@@ -6,6 +6,8 @@ batch overwrites its own folder of the output, so a replay adds nothing.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,9 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from eventflow.functions.time import DAY_MS
+from eventflow.operators.windows import SESSION_BUCKET_MS, joined_sessions
 from eventflow.plans.changes import CHANGE_COLUMNS, unmatched_rows
 from eventflow.plans.payments import verdicts
+from eventflow.session import checkpoint_dir
 from eventflow.sinks import upsert_log
+from eventflow.sources.tables import read_table, table_path
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -143,6 +148,59 @@ class CountChanges(StatefulProcessor):
         self.count.update((n,))
 
 
+class SessionPieces(StatefulProcessor):
+    """A key's sessions within one stretch of time, merged with every row however late it comes."""
+
+    def __init__(self, gap_ms: int):
+        self.gap_ms = gap_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.pieces = handle.getValueState("pieces", "starts array<long>, ends array<long>, counts array<long>")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        known = zip(*(self.pieces.get() or ((), (), ())), strict=True)
+        merged: list[list[int]] = []
+        for start, end, count in sorted([*known, *((r.ts, r.ts, 1) for r in rows)]):
+            if merged and start - merged[-1][1] <= self.gap_ms:
+                merged[-1][1:] = max(merged[-1][1], end), merged[-1][2] + count
+            else:
+                merged.append([start, end, count])
+        starts, ends, counts = map(list, zip(*merged, strict=True))
+        self.pieces.update((starts, ends, counts))
+        yield Row(user=key[0], _bkt=key[1], starts=starts, ends=ends, counts=counts)
+
+
+def run_sessions(clicks: DataFrame, output_dir: str, checkpoint: str, gap_ms: int = 1_000, available_now: bool = True):
+    """Sessions of each user, kept up to date by a stream; every view counts, however late it comes.
+
+    State and output are kept by user and minute, so a busy user is spread over tasks. A minute's
+    sessions are replaced as a whole, so none that a late view has joined to another stays. Read
+    the table with :func:`read_sessions`.
+    """
+    views = clicks.where(F.col("user").isNotNull()).select("user", "ts", F.floor(F.col("ts") / SESSION_BUCKET_MS).alias("_bkt"))
+    kind = "user string, _bkt long, starts array<long>, ends array<long>, counts array<long>"
+    return start_keyed(views.groupBy("user", "_bkt").transformWithState(SessionPieces(gap_ms), kind, "Update", "None"), output_dir, checkpoint, available_now)
+
+
+def read_sessions(spark: SparkSession, output_dir: str, gap_ms: int = 1_000, ended_by: int | None = None) -> DataFrame:
+    """The current sessions as ``plans.windows.user_session_counts`` returns them; with ``ended_by``, those over at that time."""
+    stored = upsert_log.read_current(spark, output_dir, ["user", "_bkt"])
+    pieces = stored.select("user", "_bkt", F.inline(F.arrays_zip("starts", "ends", "counts"))).toDF("user", "_bkt", "_start", "_end", "cnt")
+    found = joined_sessions(pieces, ["user"], gap_ms)
+    return found if ended_by is None else found.where(F.col("session_end") <= ended_by)
+
+
+def session_window_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions per user from a stream over the whole click log, in a new folder under the shared checkpoint folder."""
+    base = checkpoint_dir(spark) or checkpoint_dir(spark, fallback=tempfile.mkdtemp(prefix="eventflow-"))
+    folder = f"{base.rstrip('/')}/sessions-{uuid.uuid4().hex}"
+    schema = read_table(spark, base_dir, "click_events").schema
+    # A stream takes a single file only by a pattern; a folder of files fits it too.
+    clicks = spark.readStream.schema(schema).parquet(table_path(base_dir, "click_events") + "*")
+    run_sessions(clicks, f"{folder}/table", f"{folder}/state").awaitTermination()
+    return read_sessions(spark, f"{folder}/table")
+
+
 def run_join_changes(log: DataFrame, output_dir: str, checkpoint: str, available_now: bool = True):
     """The change table of the full outer join of orders and payments, from their shared log in order.
 
@@ -161,3 +219,10 @@ def run_count_changes(clicks: DataFrame, output_dir: str, checkpoint: str, avail
     views = clicks.where(F.col("user").isNotNull()).select("user", "arrival_seq")
     changes = views.groupBy("user").transformWithState(CountChanges(), "user string, change_no long, op string, cnt long", "Update", "None")
     return start_keyed(changes, output_dir, checkpoint, available_now)
+
+
+SESSION_WINDOW_STREAM_SQL = """
+WITH s AS (SELECT "user", ts, CASE WHEN ts - lag(ts) OVER w <= 1000 THEN 0 ELSE 1 END AS new FROM click_events WHERE "user" IS NOT NULL WINDOW w AS (PARTITION BY "user" ORDER BY ts)),
+n AS (SELECT "user", ts, sum(new) OVER (PARTITION BY "user" ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM s)
+SELECT "user", min(ts) AS session_start, max(ts) + 1000 AS session_end, count(*) AS cnt FROM n GROUP BY "user", sid
+"""

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from eventflow.plans import changes, payments, running
+from eventflow.plans import changes, payments, running, windows
 from eventflow.sources.tables import read_table
 from eventflow.streaming import keyed
 from tests.compare import canon
@@ -109,3 +109,21 @@ def test_change_tables_are_written_in_order(spark, root, tmp_path):
 
         in_two_runs({name: table}, order, str(folder), start)
         assert bag(spark.read.parquet(f"{folder}/out").drop("batch_id")) == bag(wanted(spark, base))
+
+
+def test_late_views_join_sessions(spark, root, tmp_path):
+    clicks = read_table(spark, f"{root}/sf0.001", "click_events")
+    bridge = [(1, "u", "/", 59_500, 1, None), (2, "u", "/", 61_500, 2, None), (3, "v", "/", 5, 3, None), (4, "u", "/", 60_500, 4, None)]  # made up: the last joins two
+    few = spark.createDataFrame(bridge, clicks.schema)
+    for name, table, wanted in (("few", few, None), ("all", clicks, windows.user_session_counts(spark, f"{root}/sf0.001"))):
+        folder = tmp_path / name
+        folder.mkdir()
+
+        def start(table=table, folder=folder):
+            stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/clicks")
+            return keyed.run_sessions(stream, f"{folder}/out", f"{folder}/state")
+
+        in_two_runs({"clicks": table}, "arrival_seq", str(folder), start)
+        found = keyed.read_sessions(spark, f"{folder}/out")
+        assert bag(found) == (bag(wanted) if wanted else Counter([("u", 59_500, 62_500, 3), ("v", 5, 1005, 1)]))
+    assert keyed.read_sessions(spark, f"{tmp_path}/few/out", ended_by=2000).count() == 1
