@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 import shutil
+import time
 from collections import Counter
 
 import pytest
@@ -16,6 +17,9 @@ from eventflow.streaming import keyed
 from tests.compare import canon
 
 
+BEGAN = time.time() - 100
+
+
 def bag(df) -> Counter:
     return Counter(canon(r) for r in df.collect())
 
@@ -27,10 +31,11 @@ def in_two_runs(tables: dict, order: str, folder: str, run) -> None:
         df.repartitionByRange(4, order).sortWithinPartitions(order).write.parquet(f"{folder}/all/{name}")
         os.makedirs(f"{folder}/{name}")
         files[name] = sorted(glob.glob(f"{folder}/all/{name}/*.parquet"))
-    for part in (slice(0, 2), slice(2, None)):
+    for part in (range(2), range(2, 4)):
         for name, paths in files.items():
-            for path in paths[part]:
-                shutil.copy(path, f"{folder}/{name}")
+            for k in part:
+                shutil.copy(paths[k], f"{folder}/{name}/{k}.parquet")
+                os.utime(f"{folder}/{name}/{k}.parquet", (BEGAN + k, BEGAN + k))  # a stream takes files by age
         run().awaitTermination()
 
 
