@@ -1,11 +1,12 @@
 """Exact deduplication over an extendible-hash index kept in shared files.
 
-Every document is reduced to an index entry: a 64-bit hash that addresses it, and the length and
-SHA-256 digest of its text. Copies are merged before the shuffle, so the index has one entry per
-distinct text even if a third of all documents are copies of one. The directory starts with one
-bucket and doubles while a bucket is overfull; only overfull buckets split. Each owner task writes
-the entries of its buckets, chains those with equal hashes, and tells chained entries apart by
-their digest bytes and lengths. Documents then look up their entry.
+Every document is reduced to a 64-bit hash that addresses it, and the length and SHA-256 digest of
+its text. Copies are merged before the shuffle, so the index has one entry per distinct text even
+if a third of all documents are copies of one. The directory starts with one bucket and doubles
+while a bucket is overfull; only overfull buckets split. The owner task of a bucket chains entries
+with equal hashes and writes them. Documents find their bucket through the directory, the chain of
+their hash in it, and their entry in the chain by its digest bytes and length. Texts with very many
+copies are looked up in a small broadcast table, so that their documents are not shuffled to one task.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from eventflow.llm.text import ascii_lower, whole
 from eventflow.sources.tables import read_table
 
 MAX_DEPTH = 16
+BUCKET_ENTRIES = 20_000
+#: A text is common if more than one in so many documents has it; so there are fewer common texts than this.
+COMMON_ONE_IN = 4096
 
 
 def split_buckets(counts: dict[int, int], capacity: int, max_depth: int = MAX_DEPTH) -> list[tuple[int, int, int]]:
@@ -43,26 +47,26 @@ def split_buckets(counts: dict[int, int], capacity: int, max_depth: int = MAX_DE
     return sorted(done)
 
 
-def build_index(keys: DataFrame, bucket_entries: int) -> DataFrame:
-    """Index entries (bucket, hash, digest, n_bytes, keep_id, group_size), written by bucket."""
-    spark = keys.sparkSession
+def build_index(keys: DataFrame, bucket_entries: int) -> tuple[DataFrame, DataFrame]:
+    """The index (bucket, hash, chain of entries), written by bucket, and its directory (cell, bucket).
+
+    An entry is (digest, n_bytes, keep_id, group_size). The directory has ``2 ** MAX_DEPTH`` cells.
+    """
     entries = written(
-        keys.groupBy("hash", "digest", "n_bytes").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")),
+        keys.groupBy("cell", "hash", "digest", "n_bytes").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")),
         "dedup-entries",
     )
-    cell = F.shiftrightunsigned("hash", 64 - MAX_DEPTH)
-    counts = {r.cell: r["count"] for r in entries.groupBy(cell.alias("cell")).count().toLocalIterator()}
+    counts = {r.cell: r["count"] for r in entries.groupBy("cell").count().toLocalIterator()}
     buckets = split_buckets(counts, bucket_entries)
-    if len(buckets) == 1:
-        return entries.withColumn("bucket", F.lit(0))
-    directory = spark.createDataFrame(
+    directory = keys.sparkSession.createDataFrame(
         [(cell, k) for k, (first, last, _) in enumerate(buckets) for cell in range(first, last + 1)], "cell long, bucket int"
     )
-    owned = entries.withColumn("cell", cell).join(F.broadcast(directory), "cell").drop("cell")
-    return written(owned.repartition(len(buckets), "bucket").sortWithinPartitions("bucket", "hash"), "dedup-index")
+    owned = entries.join(F.broadcast(directory), "cell").repartitionById(len(buckets), "bucket")
+    chains = owned.groupBy("bucket", "hash").agg(F.collect_list(F.struct("digest", "n_bytes", "keep_id", "group_size")).alias("chain"))
+    return written(chains, "dedup-index"), directory
 
 
-def exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", bucket_entries: int = 4_000_000) -> DataFrame:
+def exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
     """For each document, the document that stands for its text.
 
     Texts are equal when they are the same after lower-casing A-Z; null counts as the empty text.
@@ -75,10 +79,19 @@ def exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     keys = docs.select(F.col(doc_id).alias("doc_id"), norm.alias("norm")).select(
         "doc_id", F.xxhash64("norm").alias("hash"), F.unhex(F.sha2("norm", 256)).alias("digest"), F.octet_length("norm").alias("n_bytes")
     )
-    keys = written(keys, "dedup-keys")
-    index = build_index(keys, bucket_entries).drop("bucket")
-    found = keys.join(index, ["hash", "digest", "n_bytes"])
-    return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
+    keys = written(keys.withColumn("cell", F.shiftrightunsigned("hash", 64 - MAX_DEPTH)), "dedup-keys")
+    index, directory = build_index(keys, bucket_entries)
+    placed = keys.join(F.broadcast(directory), "cell")
+    common_size = keys.count() // COMMON_ONE_IN
+    common = index.where(F.exists("chain", lambda e: e["group_size"] > common_size))
+    entry = F.filter("chain", lambda e: (e["digest"] == F.col("digest")) & (e["n_bytes"] == F.col("n_bytes")))[0]
+    looked_up = [
+        placed.join(F.broadcast(common), ["bucket", "hash"]),
+        placed.join(F.broadcast(common.select("bucket", "hash")), ["bucket", "hash"], "left_anti").join(index, ["bucket", "hash"]),
+    ]
+    found = looked_up[0].unionByName(looked_up[1]).select("doc_id", "digest", entry.alias("entry"))
+    kept = F.col("doc_id").eqNullSafe(F.col("entry.keep_id"))
+    return found.select("doc_id", "entry.keep_id", "entry.group_size", kept.alias("kept"), "digest")
 
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
