@@ -36,11 +36,10 @@ LABELLERS = (
 )
 
 
-#: Expected shares of bad, no and good votes on bad texts and on good ones. They outweigh
-#: the data: labellers notice different faults, so that their votes alone could also be explained
-#: by one kind of fault against all other texts.
-EXPECTED = np.array([[0.25, 0.1, 0.65], [0.001, 0.099, 0.9]])
-EXPECTED_WEIGHT = 10
+#: Shares of bad, no and good votes to expect on good texts, of a labeller on texts with the fault that it
+#: looks for, and on texts with another fault. They count as much as ``EXPECTED_DOCS`` documents of each kind.
+ON_GOOD, ON_OWN_FAULT, ON_OTHER_FAULT = (0.001, 0.099, 0.9), (0.9, 0.05, 0.05), (0.25, 0.1, 0.65)
+EXPECTED_DOCS = 1
 
 
 def properties(chunk: Chunk) -> np.ndarray:
@@ -78,25 +77,34 @@ def pattern(vote: np.ndarray) -> np.ndarray:
     return (vote * 3 ** np.arange(len(LABELLERS))[:, None]).sum(0)
 
 
-def label_probabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
-    """For each vote pattern the probability that its texts are good, by expectation-maximisation.
+def labeller_rates(patterns: np.ndarray, counts: np.ndarray, rounds: int = 300) -> tuple[np.ndarray, np.ndarray]:
+    """For each vote pattern the probability that its texts are good, and the labellers' estimated vote rates.
 
-    Starts from texts without a bad vote as good. Each labeller has its own rates of good, bad and no
-    votes on good texts and on bad ones.
+    Expectation-maximisation over kinds of texts: good ones, and one kind for each labeller's own fault.
+    (With a single kind of bad texts, the most common fault would stand against everything else.) It
+    starts from texts without a bad vote as good. The rates have the shape (kinds, labellers, 3 votes),
+    good texts first.
     """
-    vote = patterns[:, None] // 3 ** np.arange(len(LABELLERS)) % 3
-    good = np.where((vote == 0).any(1), 0.05, 0.95)
+    many = len(LABELLERS)
+    vote = patterns[:, None] // 3 ** np.arange(many) % 3
+    cast, bad = np.eye(3)[vote], vote == 0
+    faulty = bad.any(1)[:, None]
+    kinds = np.hstack([np.where(faulty, 0.05, 0.95), np.where(faulty, 0.95 * bad / np.maximum(bad.sum(1), 1)[:, None], 0.05 / many)])
+    expected = np.empty((1 + many, many, 3))
+    expected[0], expected[1:] = ON_GOOD, ON_OTHER_FAULT
+    expected[np.arange(1, 1 + many), np.arange(many)] = ON_OWN_FAULT
     for _ in range(rounds):
-        log = []
-        for belongs, expected in zip((1 - good, good), EXPECTED, strict=True):
-            weight, prior = belongs * counts, EXPECTED_WEIGHT * counts.sum()
-            rates = np.stack([((vote == v) * weight[:, None]).sum(0) + prior * expected[v] for v in range(3)]) / (weight.sum() + prior)
-            log.append(np.log(rates)[vote, np.arange(len(LABELLERS))].sum(1) + np.log((weight.sum() + 1) / (counts.sum() + 2)))
-        new = 1 / (1 + np.exp(np.clip(log[0] - log[1], -50, 50)))
-        if np.abs(new - good).max(initial=0) < 1e-6:
+        weight = kinds * counts[:, None]
+        rates = np.einsum("pk,plv->klv", weight, cast) + EXPECTED_DOCS * expected
+        rates /= (weight.sum(0) + EXPECTED_DOCS)[:, None, None]
+        log = np.einsum("plv,klv->pk", cast, np.log(rates)) + np.log(weight.sum(0) + 1)
+        new = np.exp(log - log.max(1, keepdims=True))
+        new /= new.sum(1, keepdims=True)
+        settled = np.abs(new - kinds).max(initial=0) < 1e-6
+        kinds = new
+        if settled:
             break
-        good = new
-    return good
+    return kinds[:, 0], rates
 
 
 def features(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -145,7 +153,7 @@ def quality_scores(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     body = whole(F.col(text))
     counted = docs.select(voted(body).alias("votes")).groupBy("votes").count().orderBy("votes").toPandas()
     patterns, counts = counted["votes"].to_numpy(np.int64), counted["count"].to_numpy(np.int64)
-    good = label_probabilities(patterns, counts)
+    good, _ = labeller_rates(patterns, counts)
     known = np.full(3 ** len(LABELLERS), 0.5)
     known[patterns] = good
     share = min(1.0, sample_docs / max(int(counts.sum()), 1))

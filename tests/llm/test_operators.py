@@ -262,6 +262,23 @@ def test_toxicity_finds_unseen_spellings():
     assert bad > 0 > good
 
 
+def test_votes_give_the_rates_of_labellers():
+    """Votes made up from known rates: each labeller finds its own fault to a different degree and is sometimes wrong."""
+    rng = np.random.default_rng(8)
+    many, n = len(quality_model.LABELLERS), 40_000
+    fault = np.where(rng.random(n) < 0.7, -1, rng.integers(0, many, n))
+    finds, wrong = np.linspace(0.75, 0.98, many), 0.01
+    chance = np.where(fault == np.arange(many)[:, None], finds[:, None], wrong)
+    vote = np.where(rng.random((many, n)) < chance, 0, np.where(rng.random((many, n)) < 0.1, 1, 2))
+    patterns, place, counts = np.unique(quality_model.pattern(vote), return_inverse=True, return_counts=True)
+    good, rates = quality_model.labeller_rates(patterns, counts)
+    assert np.abs(rates[0, :, 0] - wrong).max() < 0.02
+    assert rates[np.arange(1, many + 1), np.arange(many), 0].min() > 0.7
+    found_bad = good[place] < 0.5
+    assert found_bad[fault >= 0].mean() > 0.8 and found_bad[fault < 0].mean() < 0.1
+    assert np.isfinite(quality_model.labeller_rates(patterns[:0], counts[:0])[1]).all()
+
+
 def test_scores_of_odd_tables(docs, rows, nothing, spark):
     labels = spark.createDataFrame([(k, k % 2) for k in range(len(rows))] + [(None, 1), (3, None)], "doc_id long, toxic int")
     for table, n in ((docs, len(rows)), (nothing, 0)):
