@@ -18,10 +18,16 @@ def _clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "click_events")
 
 
+def ten_second_counts(views: DataFrame, key: str) -> DataFrame:
+    """Views per key and 10 s window sliding by 5 s; counted per 5 s before they are copied into windows."""
+    steps = tumble(views, "ts", 5_000, "step").groupBy("step", key).agg(F.count(F.lit(1)).alias("_n"))
+    return hop(steps, "step", 10_000, 5_000).groupBy("window_start", key).agg(F.sum("_n").alias("cnt"))
+
+
 # Top 2 URLs per 10 s window sliding by 5 s (the flagship ranking).
 def sliding_url_topn(spark: SparkSession, base_dir: str, n: int = 2) -> DataFrame:
     views = _clicks(spark, base_dir).where(F.col("url").isNotNull()).select("url", "ts")
-    counts = hop(views, "ts", 10_000, 5_000).groupBy("window_start", "url").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = ten_second_counts(views, "url")
     ranked = top_n(counts, ["window_start"], [F.col("cnt").desc(), F.col("url").asc()], n)
     return ranked.select(
         "window_start", (F.col("window_start") + 10_000).alias("window_end"), "url", "cnt", "rnk"
@@ -41,7 +47,7 @@ FROM r WHERE rnk <= 2
 
 def sliding_user_topn_list(spark: SparkSession, base_dir: str, n: int = 2) -> DataFrame:
     views = _clicks(spark, base_dir).where(F.col("user").isNotNull()).select("user", "ts")
-    counts = hop(views, "ts", 10_000, 5_000).groupBy("window_start", "user").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = ten_second_counts(views, "user")
     ranked = top_n(counts, ["window_start"], [F.col("cnt").desc(), F.col("user").asc()], n)
     return ranked.groupBy("window_start").agg(
         F.sort_array(F.collect_list(F.struct("rnk", "user", "cnt"))).alias("top_users")

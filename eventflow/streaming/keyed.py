@@ -26,19 +26,35 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def start_keyed(result: DataFrame, output_dir: str, checkpoint: str, available_now: bool):
-    """Start writing ``result`` by batch, with the state store that keyed state needs for this stream alone."""
+def start_keyed(result: DataFrame, output_dir: str, checkpoint: str, available_now: bool, write=None):
+    """Start writing ``result`` by batch, with the state store that keyed state needs for this stream alone.
+
+    ``write(batch, batch_id)`` takes the place of appending each batch to the log at ``output_dir``.
+    """
     spark = result.sparkSession
     before = spark.conf.get(STATE_STORE)
     spark.conf.set(STATE_STORE, ROCKSDB)
     try:
         writer = result.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        writer = writer.foreachBatch(upsert_log.batch_writer(output_dir))
+        writer = writer.foreachBatch(write or upsert_log.batch_writer(output_dir))
         return (writer.trigger(availableNow=True) if available_now else writer).start()
     finally:
         spark.conf.set(STATE_STORE, before)
 
 
+def stream_folder(spark: SparkSession, name: str) -> str:
+    """A new folder path for a stream's table and state, under the checkpoint folder that all executors share."""
+    base = checkpoint_dir(spark) or checkpoint_dir(spark, fallback=tempfile.mkdtemp(prefix="eventflow-"))
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def table_stream(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """All rows of a table as a stream."""
+    schema = read_table(spark, base_dir, table).schema
+    # A stream takes a single file only by a pattern; a folder of files fits it too.
+    return spark.readStream.schema(schema).parquet(table_path(base_dir, table) + "*")
+
+
 class Reconciliation(StatefulProcessor):
     """Holds the first payment of either side of an order; reports both together, or one when its time is over."""
 
@@ -192,12 +208,8 @@ def read_sessions(spark: SparkSession, output_dir: str, gap_ms: int = 1_000, end
 
 def session_window_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions per user from a stream over the whole click log, in a new folder under the shared checkpoint folder."""
-    base = checkpoint_dir(spark) or checkpoint_dir(spark, fallback=tempfile.mkdtemp(prefix="eventflow-"))
-    folder = f"{base.rstrip('/')}/sessions-{uuid.uuid4().hex}"
-    schema = read_table(spark, base_dir, "click_events").schema
-    # A stream takes a single file only by a pattern; a folder of files fits it too.
-    clicks = spark.readStream.schema(schema).parquet(table_path(base_dir, "click_events") + "*")
-    run_sessions(clicks, f"{folder}/table", f"{folder}/state").awaitTermination()
+    folder = stream_folder(spark, "sessions")
+    run_sessions(table_stream(spark, base_dir, "click_events"), f"{folder}/table", f"{folder}/state").awaitTermination()
     return read_sessions(spark, f"{folder}/table")
 
 
