@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.time import HOUR_MS, window_start
 from eventflow.operators.patterns import (
+    Step,
     consecutive_runs,
     event_order_positions,
     first_following,
+    step_matches,
     strict_sequence,
 )
 from eventflow.operators.sequence import (
@@ -273,3 +275,31 @@ g AS (SELECT *, max(CASE WHEN st THEN k END) OVER (PARTITION BY user_id ORDER BY
 SELECT user_id, arg_min(ip, k) AS ip, min(ts) AS first_ts, arg_max(ts, k) AS last_ts, count(*) AS n_fails
 FROM g WHERE f GROUP BY user_id, m HAVING count(*) >= 2
 """
+
+
+def guessed_passwords(spark: SparkSession, base_dir: str, at_least: int = 2, at_most: int = 5) -> DataFrame:
+    """Logins that succeed right after two to five failures from the same address, as a guessed password does.
+
+    Rows are taken per user in ``(ts, arrival_seq)`` order; of more than five failures the last five count.
+    """
+    logins = _logins(spark, base_dir).where(F.col("user_id").isNotNull()).select("user_id", "ip", "event_type", "ts", "arrival_seq")
+    found = step_matches(
+        event_order_positions(logins, ["user_id"]), ["user_id"], "pos",
+        [Step(_is_fail(), at_least, at_most), Step(F.col("event_type") == "success")], ["ip", "ts"],
+        related=lambda first, row: first["ip"] == row["ip"],
+    )
+    rows = F.col("rows")
+    return found.select(
+        "user_id", rows[0]["ip"].alias("ip"), rows[0]["ts"].alias("first_fail_ts"), F.element_at(rows, -1)["ts"].alias("success_ts"),
+        (F.size(rows) - 1).alias("n_fails"),
+    )
+
+
+GUESSED_PASSWORDS_SQL = """
+WITH o AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts, arrival_seq) AS k FROM login_events WHERE user_id IS NOT NULL),
+b AS (SELECT s.user_id, s.ip, s.ts, s.k, coalesce((SELECT max(x.k) FROM o x WHERE x.user_id = s.user_id AND x.k < s.k
+        AND (x.event_type IS DISTINCT FROM 'fail' OR x.ip IS DISTINCT FROM s.ip)), 0) AS broken
+      FROM o s WHERE s.event_type = 'success' AND s.ip IS NOT NULL)
+SELECT b.user_id, b.ip, f.ts AS first_fail_ts, b.ts AS success_ts, CAST(b.k - f.k AS INTEGER) AS n_fails
+FROM b JOIN o f ON f.user_id = b.user_id AND f.k = greatest(b.broken + 1, b.k - 5) WHERE b.k - b.broken - 1 >= 2
+"""
