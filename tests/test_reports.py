@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+from eventflow.plans.journeys import suspicious_logins, transitions
 from eventflow.plans.reports import daily_balances, feed_lateness, latest_before
 
 DAY = 86_400_000
@@ -43,3 +44,19 @@ def test_the_slowest_of_three_feeds_holds_the_watermark_back(spark):
         assert [tuple(r[3:]) for r in found.collect()] == [
             (None, None, False), (None, None, False), (None, None, False), (49, "b", False), (49, "b", False), (69, "c", True), (69, "c", False), (99, "a", True),
         ]
+
+
+def test_steps_between_pages_across_buckets(spark):
+    """Made-up views: u goes a, b, b and, after a pause, a; v goes a, b."""
+    views = [("u", "a", 10, 1), ("u", "b", 15, 3), ("u", "b", 15, 4), ("u", "a", 40, 2), ("v", "b", 9, 6), ("v", "a", 8, 9)]
+    table = spark.createDataFrame(views, "user string, page string, ts long, arrival_seq long")
+    for width in (1, 1000):
+        assert sorted(map(tuple, transitions(table, 5, bucket_ms=width).collect())) == [("a", "b", 2, 2), ("b", "b", 1, 1)]
+
+
+def test_login_after_failures(spark):
+    """Made-up attempts: a repeated delivery is no further failure, and other results end a run."""
+    kinds = ["fail", "fail", "fail", "success", "fail", "fail", None, "fail", "success", "fail", "fail", "fail", "fail", "success"]
+    rows = [("u", k, n, n) for n, k in enumerate(kinds)] + [("u", "fail", 5, 99), (None, "success", 1, 1)]
+    found = suspicious_logins(spark.createDataFrame(rows, "user_id string, event_type string, ts long, arrival_seq long"))
+    assert sorted((r.ts, r.fails) for r in found.collect()) == [(3, 3), (13, 4)]
