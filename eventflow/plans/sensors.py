@@ -67,7 +67,7 @@ SELECT t_ms, points, CAST(len(points) AS INTEGER) AS n_points FROM g WHERE list_
 
 
 def sensor_stream_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Batch form of the streaming ingest (see ``eventflow.streaming.sensors``)."""
+    """Batch form of the streaming ingest in ``eventflow.streaming.jobs``."""
     return sensor_json_ingest(spark, base_dir)
 
 
