@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.json_points import explode_points, merge_concatenated_arrays
+from eventflow.functions.time import HOUR_MS, window_start
 from eventflow.sources.tables import read_table
 
 
@@ -72,3 +73,40 @@ def sensor_stream_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 SENSOR_STREAM_TO_TABLE_SQL = SENSOR_JSON_INGEST_SQL
+
+
+def hourly_series(points: DataFrame) -> DataFrame:
+    """Readings and their mean for each sensor and hour, with the last value carried through silent hours.
+
+    A reading is a point whose value is a plain decimal number. Sums are exact for values of up to 18 digits
+    before the point and 10 after it.
+    """
+    number = F.trim("v")
+    readings = points.where(number.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z")).withColumn("v", number)
+    latest = F.max(F.struct("t_ms", "msg_id", "pos", F.col("v").cast("double").alias("value")))
+    hours = readings.groupBy("p", window_start("t_ms", HOUR_MS).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("v").try_cast("decimal(28,10)")).cast("double").alias("total"), latest["value"].alias("last_value")
+    )
+    following = F.lead("hour").over(Window.partitionBy("p").orderBy("hour"))
+    until = F.coalesce(following - HOUR_MS, F.col("hour"))
+    filled = hours.withColumn("until", until).withColumn("hour_start", F.explode(F.sequence("hour", "until", F.lit(HOUR_MS).cast("long"))))
+    heard = F.col("hour_start") == F.col("hour")
+    return filled.select(
+        "p", "hour_start", F.when(heard, F.col("n")).otherwise(0).alias("readings"),
+        F.when(heard, F.col("total") / F.col("n")).alias("avg_value"), "last_value",
+    )
+
+
+def sensor_hourly_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A regular series per sensor for charts, from the points of all messages."""
+    return hourly_series(sensor_json_ingest(spark, base_dir))
+
+
+SENSOR_HOURLY_SERIES_SQL = "WITH pts AS (" + SENSOR_JSON_INGEST_SQL + r"""),
+r AS (SELECT p, t_ms, msg_id, pos, t_ms - t_ms % 3600000 AS h, trim(v, ' ') AS v FROM pts WHERE regexp_full_match(trim(v, ' '), '-?[0-9]+(\.[0-9]+)?')),
+s AS (SELECT p, unnest(range(min(h), max(h) + 1, 3600000)) AS h FROM r GROUP BY p),
+a AS (SELECT p, h, count(*) AS n, CAST(sum(CAST(v AS DECIMAL(28, 10))) AS DOUBLE) / count(*) AS mean FROM r GROUP BY p, h)
+SELECT s.p, s.h AS hour_start, coalesce(a.n, 0) AS readings, a.mean AS avg_value,
+       (SELECT CAST(arg_max(r.v, (r.t_ms, r.msg_id, r.pos)) AS DOUBLE) FROM r WHERE r.p = s.p AND r.t_ms < s.h + 3600000) AS last_value
+FROM s LEFT JOIN a ON a.p = s.p AND a.h = s.h
+"""

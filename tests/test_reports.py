@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from eventflow.plans.journeys import suspicious_logins, transitions
 from eventflow.plans.reports import daily_balances, feed_lateness, latest_before
+from eventflow.plans.sensors import hourly_series
 
 DAY = 86_400_000
 
@@ -60,3 +61,11 @@ def test_login_after_failures(spark):
     rows = [("u", k, n, n) for n, k in enumerate(kinds)] + [("u", "fail", 5, 99), (None, "success", 1, 1)]
     found = suspicious_logins(spark.createDataFrame(rows, "user_id string, event_type string, ts long, arrival_seq long"))
     assert sorted((r.ts, r.fails) for r in found.collect()) == [(3, 3), (13, 4)]
+
+
+def test_last_value_is_carried_through_silent_hours(spark):
+    """Made-up points: the latest value wins whatever the order, and texts that are no plain number don't count."""
+    hour = 3_600_000
+    points = [(2, 0, "p", 5, " 2.5 "), (1, 1, "p", 5, "9"), (1, 0, "p", 1, "0.5"), (3, 0, "p", 3 * hour, "-1"), (4, 0, "p", hour, "1e3"), (5, 0, "q", 7, "1\n")]
+    found = hourly_series(spark.createDataFrame(points, "msg_id long, pos int, p string, t_ms long, v string")).orderBy("hour_start")
+    assert [tuple(r) for r in found.collect()] == [("p", 0, 3, 4.0, 2.5), ("p", hour, 0, None, 2.5), ("p", 2 * hour, 0, None, 2.5), ("p", 3 * hour, 1, -1.0, -1.0)]
