@@ -110,29 +110,47 @@ def cumulate(
 SESSION_BUCKET_MS = 60_000
 
 
-def numbered_sessions(rows: DataFrame, part: Sequence[str], start: str, end: str, gap_ms: int) -> DataFrame:
-    """``rows`` with ``_sid``, which grows by one where a row begins more than ``gap_ms`` after the one before it ends."""
-    w = Window.partitionBy(*part).orderBy(start)
-    new = F.when(F.col(start) - F.lag(end).over(w) <= gap_ms, 0).otherwise(1)
-    return rows.withColumn("_new", new).withColumn("_sid", F.sum("_new").over(w.rowsBetween(UNBOUNDED, CURRENT)))
+def merged_spans(spans: DataFrame, part: Sequence[str], gap_ms: int) -> DataFrame:
+    """Sessions of each ``part`` from spans of activity that may overlap: ``part, _start, _end, cnt``.
+
+    A session begins where a span starts more than ``gap_ms`` after all before it have ended. Its end and
+    count follow from what the next session's first row has before it, so rows are sorted once and never
+    grouped. ``_edge`` marks the first and the last session of each ``part``.
+    """
+    w = Window.partitionBy(*part).orderBy("_start")
+    before, whole = w.rowsBetween(UNBOUNDED, -1), w.rowsBetween(UNBOUNDED, Window.unboundedFollowing)
+    begins = spans.select(
+        *part, "_start",
+        F.max("_end").over(before).alias("_reached"), F.coalesce(F.sum("cnt").over(before), F.lit(0)).alias("_counted"),
+        F.max("_end").over(whole).alias("_last"), F.sum("cnt").over(whole).alias("_all"),
+    ).where(F.col("_reached").isNull() | (F.col("_start") - F.col("_reached") > gap_ms))
+    end, counted = F.lead("_reached").over(w), F.lead("_counted").over(w)
+    return begins.select(
+        *part, "_start", F.coalesce(end, "_last").alias("_end"), (F.coalesce(counted, "_all") - F.col("_counted")).alias("cnt"),
+        (F.col("_reached").isNull() | end.isNull()).alias("_edge"),
+    )
 
 
-def joined_sessions(pieces: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
-    """Whole sessions from those of single buckets: ``keys, _bkt, _start, _end, cnt``.
+def joined_sessions(spans: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
+    """Whole sessions from spans of activity within single buckets: ``keys, _bkt, _start, _end, cnt``.
 
     Only the first and the last session of a bucket can go on in another one; these few are
     joined up per key.
     """
-    bucket = Window.partitionBy(*keys, "_bkt")
-    edge = (F.col("_start") == F.min("_start").over(bucket)) | (F.col("_start") == F.max("_start").over(bucket))
-    pieces = pieces.withColumn("_edge", edge)
-    joined = numbered_sessions(pieces.where("_edge"), list(keys), "_start", "_end", gap_ms).groupBy(*keys, "_sid").agg(
-        F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("cnt").alias("cnt")
-    )
+    pieces = merged_spans(spans, [*keys, "_bkt"], gap_ms)
+    joined = merged_spans(pieces.where("_edge"), keys, gap_ms)
     out = [*keys, F.col("_start").alias("session_start"), (F.col("_end") + gap_ms).alias("session_end"), "cnt"]
     return pieces.where("NOT _edge").select(*out).unionByName(joined.select(*out))
 
 
+def session_spans(df: DataFrame, keys: Sequence[str], ts: str, bucket_ms: int = SESSION_BUCKET_MS) -> DataFrame:
+    """Each row as a span of activity in its bucket, as :func:`joined_sessions` takes them."""
+    t = F.col(ts)
+    return df.where(t.isNotNull()).select(
+        *keys, F.floor(t / F.lit(bucket_ms)).alias("_bkt"), t.alias("_start"), t.alias("_end"), F.lit(1).cast("long").alias("cnt")
+    )
+
+
 def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_ms: int, bucket_ms: int = SESSION_BUCKET_MS) -> DataFrame:
     """Rows grouped into sessions per key: consecutive rows (by ``ts``) at most ``gap_ms`` apart
     share a session. Returns ``keys, session_start, session_end (last ts + gap), cnt``.
@@ -140,12 +158,7 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_ms: int, bucket_ms
     Sessions are first built inside buckets of ``bucket_ms``, so a key with endless activity is
     spread over many tasks.
     """
-    bucket = [*keys, "_bkt"]
-    rows = df.select(*keys, F.col(ts).alias("_t"), F.floor(F.col(ts) / F.lit(bucket_ms)).alias("_bkt"))
-    pieces = numbered_sessions(rows, bucket, "_t", "_t", gap_ms).groupBy(*bucket, "_sid").agg(
-        F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.count(F.lit(1)).alias("cnt")
-    )
-    return joined_sessions(pieces.drop("_sid"), keys, gap_ms)
+    return joined_sessions(session_spans(df, keys, ts, bucket_ms), keys, gap_ms)
 
 
 def last_group_rows(table: pa.Table, group: Sequence[str]) -> int:

@@ -93,3 +93,13 @@ def test_weighted_average_in_sql(spark):
     rows = "('a', 9007199254740993, 1), ('a', null, 5), ('b', 10, 1), ('b', 5, -1), ('c', -7, 1), ('c', -8, 1)"
     got = spark.sql(f"SELECT k, {name}(v, w) FROM VALUES {rows} AS t(k, v, w) GROUP BY k").collect()
     assert dict(map(tuple, got)) == {"a": 9007199254740993, "b": None, "c": -7}
+
+
+def test_sessions_are_sorted_but_not_grouped(spark):
+    """A task holds its rows once, for the sort; groups would come on top of them."""
+    from eventflow.operators.windows import sessions
+
+    rows = spark.createDataFrame([("a", 1), ("a", 3), ("a", None)], "user string, ts long")
+    found = sessions(rows, ["user"], "ts", 5)
+    assert [tuple(r) for r in found.collect()] == [("a", 1, 8, 2)]
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
