@@ -132,3 +132,15 @@ def test_late_views_join_sessions(spark, root, tmp_path):
         found = keyed.read_sessions(spark, f"{folder}/out")
         assert bag(found) == (bag(wanted) if wanted else Counter([("u", 59_500, 62_500, 3), ("v", 5, 1005, 1)]))
     assert keyed.read_sessions(spark, f"{tmp_path}/few/out", ended_by=2000).count() == 1
+
+
+def test_sessions_of_later_batches_lie_within_earlier_ones(spark, tmp_path):
+    """Made-up views: the second batch falls inside a session of the first and links its end to another; no state is kept by user."""
+    for times in ([0, 900, 1_800, 3_700, 59_900], [500, 501, 2_750, 60_100]):
+        views = spark.createDataFrame([("u", t) for t in times], "user string, ts long")
+        views.coalesce(1).write.mode("append").parquet(f"{tmp_path}/clicks")
+        stream = spark.readStream.schema(views.schema).parquet(f"{tmp_path}/clicks")
+        keyed.run_sessions(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    found = keyed.read_sessions(spark, f"{tmp_path}/out")
+    assert bag(found) == Counter([("u", 0, 4_700, 7), ("u", 59_900, 61_100, 2)])
+    assert not os.path.exists(f"{tmp_path}/checkpoint/state")
