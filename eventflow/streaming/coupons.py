@@ -7,12 +7,8 @@ first changed one on; the steps between have the same totals and are filled in w
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from eventflow.functions.time import DAY_MS, epoch_ms, window_start
 from eventflow.operators.sequence import CURRENT, UNBOUNDED
@@ -20,65 +16,44 @@ from eventflow.sinks import upsert_log
 from eventflow.streaming.keyed import start_keyed, stream_folder, table_stream
 
 STEP_MS = 5_000
-STEP_SCHEMA = "step long, money long, with_money long, ids long, batch_id long, day long"
-
-
-class FirstSteps(StatefulProcessor):
-    """The first step of a coupon id in a day; when an earlier one turns up, the id moves there."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.first = handle.getValueState("first", "step long")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        known, step = self.first.get(), min(r.step for r in rows)
-        if known is None or step < known[0]:
-            self.first.update((step,))
-            yield Row(day=key[0], step=step, ids=1)
-            if known is not None:
-                yield Row(day=key[0], step=known[0], ids=-1)
-
-
-def earliest_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per day and id of each Arrow batch, so that few rows of a very common id are shuffled."""
-    for batch in batches:
-        found = pa.Table.from_batches([batch]).group_by(["day", "id"]).aggregate([("step", "min")])
-        yield from found.select(["day", "id", "step_min"]).rename_columns(["day", "id", "step"]).to_batches()
+STEP_SCHEMA = "step long, money long, with_money long, batch_id long, day long"
+FIRST_SCHEMA = "id long, step long, batch_id long, day long"
 
 
 def run_coupon_totals(coupons: DataFrame, output_dir: str, checkpoint: str, available_now: bool = True):
     """Keep money granted and distinct ids of each UTC day up to every 5-second step, from a stream of grants.
 
     Grants may come in any order and however late. After each batch the changed totals of all its days are
-    written, also of days that aren't over; :func:`read_coupon_totals` gives the current table. State
-    has one number for each day and coupon id. Grants without a time are left out.
+    written, also of days that aren't over; :func:`read_coupon_totals` gives the current table. Each batch
+    stores its first step of every day and coupon id; an id counts at the earliest one of all batches.
+    Grants without a time are left out.
     """
     t = epoch_ms("row_time")
     day = window_start(t, DAY_MS)
     grants = coupons.where(F.col("row_time").isNotNull()).select(
         day.alias("day"), F.floor((t - day) / STEP_MS + 1).cast("long").alias("step"), "id", F.col("money").cast("long").alias("money")
     )
-    ids = grants.where(F.col("id").isNotNull()).select("day", "id", "step")
-    moves = ids.mapInArrow(earliest_steps, ids.schema).groupBy("day", "id").transformWithState(
-        FirstSteps(), "day long, step long, ids long", "Update", "None"
-    )
-    added = grants.select("day", "step", "money", F.lit(0).cast("long").alias("ids")).unionByName(moves, allowMissingColumns=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark, steps = batch.sparkSession, f"{output_dir}/steps"
-        sums = batch.groupBy("day", "step").agg(F.sum("money").alias("money"), F.count("money").alias("with_money"), F.sum("ids").alias("ids"))
-        sums.write.mode("overwrite").partitionBy("day").parquet(f"{steps}/batch_id={batch_id}")
-        stored = spark.read.schema(STEP_SCHEMA).parquet(steps).where(F.col("batch_id") <= batch_id)
-        changed = stored.where(F.col("batch_id") == batch_id).groupBy("day").agg(F.min("step").alias("from_step"))
+        sums = batch.groupBy("day", "step").agg(F.sum("money").alias("money"), F.count("money").alias("with_money"))
+        firsts = batch.where(F.col("id").isNotNull()).groupBy("day", "id").agg(F.min("step").alias("step"))
+        stored = []
+        for rows, name, schema in ((sums, "steps", STEP_SCHEMA), (firsts, "firsts", FIRST_SCHEMA)):
+            rows.write.mode("overwrite").partitionBy("day").parquet(f"{output_dir}/{name}/batch_id={batch_id}")
+            stored.append(batch.sparkSession.read.schema(schema).parquet(f"{output_dir}/{name}").where(F.col("batch_id") <= batch_id))
+        changed = stored[0].where(F.col("batch_id") == batch_id).groupBy("day").agg(F.min("step").alias("from_step"))
         # One row for each day of the batch, so it is small; it also limits the folders to read.
-        totals = running_totals(stored.join(F.broadcast(changed), "day"))
+        totals = running_totals(*(rows.join(F.broadcast(changed), "day") for rows in stored))
         upsert_log.write_batch(totals.where("step >= from_step").drop("from_step"), batch_id, f"{output_dir}/totals")
 
-    return start_keyed(added, output_dir, checkpoint, available_now, write)
+    return start_keyed(grants, output_dir, checkpoint, available_now, write)
 
 
-def running_totals(stored: DataFrame) -> DataFrame:
+def running_totals(sums: DataFrame, firsts: DataFrame) -> DataFrame:
     """Totals at each step that something was added to; a day has at most 17,280 of them."""
-    steps = stored.groupBy("day", "from_step", "step").agg(*[F.sum(c).alias(c) for c in ("money", "with_money", "ids")])
+    ids = firsts.groupBy("day", "from_step", "id").agg(F.min("step").alias("step")).groupBy("day", "from_step", "step").agg(F.count("id").alias("ids"))
+    added = sums.select("day", "from_step", "step", "money", "with_money", F.lit(0).cast("long").alias("ids")).unionByName(ids, allowMissingColumns=True)
+    steps = added.groupBy("day", "from_step", "step").agg(*[F.sum(c).alias(c) for c in ("money", "with_money", "ids")])
     so_far = Window.partitionBy("day").orderBy("step").rowsBetween(UNBOUNDED, CURRENT)
     money = F.when(F.sum("with_money").over(so_far) > 0, F.sum("money").over(so_far))
     return steps.select("day", "from_step", "step", money.alias("sum_money"), F.sum("ids").over(so_far).alias("count_distinct_id"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,3 +42,16 @@ def test_a_late_grant_corrects_reported_totals(spark, tmp_path):
     first, second = reported
     assert [first.get(k) for k in (1, 2, 3, 4, 5, 17_280)] == [None, None, (10, 1), (10, 1), (10, 2), (10, 2)]
     assert [second.get(k) for k in (1, 2, 3, 4, 5, 17_280)] == [(None, 1), (5, 2), (15, 2), (15, 2), (16, 3), (16, 3)]
+
+
+def test_an_id_counts_from_its_earliest_step(spark, tmp_path):
+    """Made-up grants: an id counts from its earliest step of all batches, without state kept for each id."""
+    at = lambda second: dt.datetime(2024, 1, 1, 0, 0, second, tzinfo=dt.UTC)
+    for second in (12, 1, 22):
+        grants = spark.createDataFrame([(7, 1, at(second))], "id long, money long, row_time timestamp")
+        grants.coalesce(1).write.mode("append").parquet(f"{tmp_path}/grants")
+        stream = spark.readStream.schema(grants.schema).parquet(f"{tmp_path}/grants")
+        coupons.run_coupon_totals(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    found = coupons.read_coupon_totals(spark, f"{tmp_path}/out").orderBy("window_end").limit(5).collect()
+    assert [(r.sum_money, r.count_distinct_id) for r in found] == [(1, 1), (1, 1), (2, 1), (2, 1), (3, 1)]
+    assert not os.path.exists(f"{tmp_path}/checkpoint/state")
