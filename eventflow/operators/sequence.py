@@ -66,14 +66,16 @@ def prefix_scan(
     ``aggs`` holds ``(output name, op, expression)`` with op ``sum``, ``max`` or
     ``min`` (``max``/``min`` of a struct give arg-max/arg-min rows). ``bucket``
     must not decrease along ``order``. ``frame`` is ``inclusive`` (the row and
-    all before it), ``before`` (rows strictly before it in ``order``) or
-    ``smaller`` (rows whose first order column is strictly smaller; that column
-    must be integral).
+    all before it), ``ties`` (also the rows that tie with it on ``order``),
+    ``before`` (rows strictly before it in ``order``) or ``smaller`` (rows whose
+    first order column is strictly smaller; that column must be integral).
     """
     keys = list(keys)
     part = [*keys, "_bkt"]
     if frame == "inclusive":
         w = Window.partitionBy(*part).orderBy(*order).rowsBetween(UNBOUNDED, CURRENT)
+    elif frame == "ties":
+        w = Window.partitionBy(*part).orderBy(*order).rangeBetween(UNBOUNDED, CURRENT)
     elif frame == "before":
         w = Window.partitionBy(*part).orderBy(*order).rowsBetween(UNBOUNDED, -1)
     elif frame == "smaller":

@@ -95,6 +95,19 @@ def test_weighted_average_in_sql(spark):
     assert dict(map(tuple, got)) == {"a": 9007199254740993, "b": None, "c": -7}
 
 
+def test_views_of_an_hour_are_not_gone_through_for_each_view(spark, root):
+    from eventflow.plans.running import over_range_hour
+
+    plan = over_range_hour(spark, f"{root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "RangeFrame, unboundedpreceding" in plan and "RangeFrame, -" not in plan
+
+
+def test_running_sum_with_ties(rows):
+    got = prefix_scan(rows, ["k"], ["ts"], order_bucket("ts", 900), [("n", "sum", F.lit(1).cast("long"))], frame="ties")
+    want = rows.select("*", F.count(F.lit(1)).over(Window.partitionBy("k").orderBy("ts")).alias("n"))
+    assert collect(got, ["k", "seq", "ts", "n"]) == collect(want, ["k", "seq", "ts", "n"])
+
+
 def test_sessions_are_sorted_but_not_grouped(spark):
     """A task holds its rows once, for the sort; groups would come on top of them."""
     from eventflow.operators.windows import sessions
