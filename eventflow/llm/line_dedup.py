@@ -21,6 +21,7 @@ from eventflow.llm import perfect_hash
 from eventflow.llm.byte_arrays import Chunk, chunks, distinct_in_text
 from eventflow.llm.shared import open_arrays, shared_folder, write_arrays, written
 from eventflow.llm.text import whole
+from eventflow.session import bound_batches
 from eventflow.sources.tables import read_table
 
 MIN_DOCUMENTS = 10
@@ -107,6 +108,7 @@ def without_frequent_lines(
     always stay. A null text is one empty line and stays null; a text whose lines all go becomes
     empty. Repeated rows are separate documents; an empty table stays empty.
     """
+    bound_batches(docs.sparkSession)
     folder, shards = build_line_index(docs, text, min_documents, shard_lines)
 
     @F.arrow_udf("struct<text: string, n_lines: bigint, n_dropped: bigint>")

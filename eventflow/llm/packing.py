@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from eventflow.llm.byte_pairs import encoding
 from eventflow.llm.text import whole
 from eventflow.llm.token_counts import vocabulary_path
+from eventflow.session import bound_batches
 from eventflow.sources.tables import read_table
 
 POOL_PIECES = 4096
@@ -126,6 +127,7 @@ def packed_sequences(
     ``end_id``, so a null or empty text is that one token. Repeated rows are separate documents.
     An empty table gives an empty result.
     """
+    bound_batches(docs.sparkSession)
     kind = docs.schema[doc_id].dataType
     schema = T.StructType([
         T.StructField("doc_id", kind), T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),

@@ -118,7 +118,8 @@ def accepted_documents(docs: DataFrame, text: str = "text", host: str = "source"
     judged = rule_counts(counted).select("row", "host", document_failed().alias("failed"))
     judged = written(judged.withColumn("row", F.when(~F.col("failed"), F.col("row"))), "judged-documents")
     rates = host_rates(judged.select("host", "failed"))
-    rejected = rates.where(F.col("host_rate") > MAX_HOST_RATE).select(F.col("host").alias("_host"))
+    # The rejected hosts are written first: Spark then knows their size, and leaves the texts in place if it can.
+    rejected = written(rates.where(F.col("host_rate") > MAX_HOST_RATE).select(F.col("host").alias("_host")), "rejected-hosts")
     good = judged.where(~F.col("failed"))
     return good.join(rejected, F.col("host").eqNullSafe(F.col("_host")), "left_anti").select("row.*")
 

@@ -25,6 +25,7 @@ from eventflow.llm.byte_arrays import chunks, distinct, distinct_in_text, mix
 from eventflow.llm.components import connected_components
 from eventflow.llm.shared import open_arrays, shared_folder, write_arrays, written
 from eventflow.llm.text import whole
+from eventflow.session import bound_batches
 from eventflow.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -316,6 +317,7 @@ def similar(pairs: DataFrame, folder: str, size: int, percent: int) -> DataFrame
 
 def similar_rows(docs: DataFrame, text: str, doc_id: str, percent: int, size: int) -> DataFrame:
     """(doc_id, text_hash, n, component_id, kept) for each row of ``docs``; ``kept`` is true for one row of each component, with its smallest id."""
+    bound_batches(docs.sparkSession)
     folder = shared_folder(docs.sparkSession, "word-hashes")
     rows = store_words(docs.select(F.col(doc_id).cast("long").alias("doc_id"), whole(F.col(text)).alias("text")), folder, size)
     some = rows.where("n > 0")

@@ -91,6 +91,39 @@ def test_quality_rules(docs, rows, nothing):
     assert quality_rules.quality_verdicts(nothing).count() == 0
 
 
+def test_texts_stay_in_place_when_few_hosts_are_rejected(spark):
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(60)), lambda k: F.sha2(F.concat_ws(" ", "id", k), 256)), " ")
+    docs = spark.range(300).select("id", F.when(F.col("id") % 10 < 8, text).otherwise("short").alias("text"), F.when(F.col("id") % 10 < 8, "good").otherwise("bad").alias("source"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        good = quality_rules.accepted_documents(docs)
+        assert "SortMergeJoin" not in good._jdf.queryExecution().executedPlan().toString()
+        assert {r.id for r in good.collect()} == {k for k in range(300) if k % 10 < 8}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], names=["n"])
+
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    docs = spark.range(0, 400, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 10_000).alias("text"))
+    before = spark.conf.get(limit, None)
+    try:
+        for operator in (line_dedup.without_frequent_lines, similar_sets.similar_documents, lambda d: packing.packed_sequences(d, token_counts.vocabulary_path())):
+            spark.conf.unset(limit)
+            operator(docs.where("doc_id < 2"))
+            assert docs.select("text").mapInArrow(sizes, "n long").agg(F.max("n")).first()[0] < 5_000_000
+        spark.conf.set(limit, "1m")
+        line_dedup.without_frequent_lines(docs.where("doc_id < 2"))
+        assert spark.conf.get(limit) == "1m"
+    finally:
+        spark.conf.unset(limit) if before is None else spark.conf.set(limit, before)
+
+
 def test_frequent_lines(docs, rows, nothing):
     key = lambda line: line.translate(LOWER).strip("\t\n\v\f\r ")
     seen = Counter(k for _, t, *_ in rows for k in {key(x) for x in (t or "").split("\n")} if k)
