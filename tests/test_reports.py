@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from bisect import bisect_right
 from decimal import Decimal
 
 from eventflow.plans.journeys import suspicious_logins, transitions
 from eventflow.plans.reports import daily_balances, feed_lateness, latest_before
+from eventflow.plans.running import periodic_user_pv
 from eventflow.plans.sensors import hourly_series
 
 DAY = 86_400_000
@@ -69,3 +71,22 @@ def test_last_value_is_carried_through_silent_hours(spark):
     points = [(2, 0, "p", 5, " 2.5 "), (1, 1, "p", 5, "9"), (1, 0, "p", 1, "0.5"), (3, 0, "p", 3 * hour, "-1"), (4, 0, "p", hour, "1e3"), (5, 0, "q", 7, "1\n")]
     found = hourly_series(spark.createDataFrame(points, "msg_id long, pos int, p string, t_ms long, v string")).orderBy("hour_start")
     assert [tuple(r) for r in found.collect()] == [("p", 0, 3, 4.0, 2.5), ("p", hour, 0, None, 2.5), ("p", 2 * hour, 0, None, 2.5), ("p", 3 * hour, 1, -1.0, -1.0)]
+
+
+def test_tick_report_of_many_users_is_written_small(spark, tmp_path):
+    """100 users with few views, whose first views lie whole periods apart; one view in a hundred comes twice."""
+    rng = random.Random(4)
+    views = [(f"user-{u}", 7 + 10_000 * rng.randrange(50)) for u in range(100)]
+    views += [(u, t + rng.randrange(250_000_000)) for u, t in views for _ in range(3)] + [(u, t + 250_000_000) for u, t in views]
+    views += views[::100]
+    spark.createDataFrame(views, "user string, ts long").write.parquet(f"{tmp_path}/click_events.parquet")
+    periodic_user_pv(spark, str(tmp_path)).write.parquet(f"{tmp_path}/report")
+    report = spark.read.parquet(f"{tmp_path}/report")
+    assert report.count() == 100 * 25_000 == report.select("user", "tick_ts").distinct().count()
+    size = sum(f.stat().st_size for f in (tmp_path / "report").glob("*.parquet"))
+    assert size < 100 * 25_000  # a byte a row; user by user it takes five
+
+    times = {u: sorted(t for v, t in views if v == u) for u in ("user-0", "user-57")}
+    for user, seen in times.items():
+        found = {r.tick_ts: r.pv for r in report.where(report.user == user).collect()}
+        assert found == {t: bisect_right(seen, t) for t in range(seen[0] + 10_000, seen[-1] + 1, 10_000)}
